@@ -16,6 +16,7 @@ from estate_audit.operators.columns import fill_blanks, qcol
 from estate_audit.operators.options import attach_symbols, check_option_names, pivot_symbols
 from estate_audit.operators.rows import ORDER_COLS, ORDER_FILE, ORDER_ROW, drop_order, first_per_key, global_position
 from estate_audit.plans.evidence import KEYS, chosen_dbids
+from estate_audit.plans import sql_text
 
 PAIR = ("device_name", "database_name")
 DETAIL_COLUMNS = [c for c in schemas.INSTALLED_DATABASES.fieldNames() if c != "product_name"]
@@ -103,3 +104,23 @@ def ordered_database_details(details: DataFrame, bucket_rows: int = 1_000_000) -
     numbered = global_position(
         keyed, order=["_no_id", ORDER_FILE, ORDER_ROW], bucket=["_no_id", ORDER_FILE, "_block"])
     return numbered.select("position", "device_name", "database_name", "dbid")
+
+
+DATABASE_OPTION_SYMBOLS_SQL = f"""
+SELECT device_name, database_name, option, rank, {sql_text.symbol('rank')} AS symbol
+FROM ({sql_text.DB_SYMBOLS})
+"""
+
+DATABASE_DBID_CHOICE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT device_name, database_name FROM installed_databases
+), c AS (
+  SELECT device_key, db_key, min(dbid) AS dbid FROM ({sql_text.KEYED_EVIDENCE})
+  WHERE {sql_text.present('device_key')} AND {sql_text.present('db_key')}
+    AND dbid IS NOT NULL AND dbid NOT IN ('', 'nan', '0')
+  GROUP BY device_key, db_key
+)
+SELECT p.device_name, p.database_name, c.dbid
+FROM p LEFT JOIN c ON {sql_text.key('p.device_name')} = c.device_key
+  AND {sql_text.key('p.database_name')} = c.db_key
+"""

@@ -15,6 +15,7 @@ from estate_audit.functions.usage import rank_symbol, result_rank
 from estate_audit.operators.columns import conform_columns, null_placeholders
 from estate_audit.operators.options import max_rank
 from estate_audit.operators.rows import ORDER_COLS, drop_order
+from estate_audit.plans import sql_text
 
 KEYS = ("device_key", "db_key")
 FACT_KEYS = ("device_key", "db_key", "opt_key")
@@ -231,3 +232,40 @@ FROM e
 WHERE device_key IS NULL OR device_key = '' OR db_key IS NULL OR db_key = ''
   OR NOT EXISTS (SELECT 1 FROM d WHERE d.device_key = e.device_key AND d.db_key = e.db_key)
 """
+
+
+EVIDENCE_REPORT_SQL = sql_text.CLEAN_EVIDENCE
+
+EVIDENCE_RANKED_SQL = f"""
+SELECT device_name, database_name, option_name, result, device_key, db_key, opt_key, rank,
+  {sql_text.symbol('rank')} AS symbol
+FROM ({sql_text.KEYED_EVIDENCE})
+"""
+
+OPTION_CATALOG_SQL = f"""
+WITH k AS ({sql_text.KEYED_EVIDENCE}),
+f AS ({sql_text.FACTS}),
+s AS (
+  SELECT opt_key, CAST(sum(n) AS BIGINT) AS evidence_rows, list(option_name ORDER BY option_name) AS spellings
+  FROM (SELECT opt_key, option_name, count(*) AS n FROM k WHERE {sql_text.present('opt_key')}
+        GROUP BY opt_key, option_name)
+  GROUP BY opt_key
+),
+c AS (
+  SELECT opt_key, count(*) AS databases, count(*) FILTER (WHERE rank = 4) AS used_databases
+  FROM f GROUP BY opt_key
+)
+SELECT s.opt_key AS option, s.evidence_rows, CAST(coalesce(c.databases, 0) AS BIGINT) AS databases,
+  CAST(coalesce(c.used_databases, 0) AS BIGINT) AS used_databases, s.spellings
+FROM s LEFT JOIN c ON s.opt_key = c.opt_key
+"""
+
+CONFLICTING_DBIDS_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT device_key, db_key, dbid FROM ({sql_text.KEYED_EVIDENCE})
+  WHERE {sql_text.present('device_key')} AND {sql_text.present('db_key')}
+    AND dbid IS NOT NULL AND dbid NOT IN ('', 'nan', '0')
+)
+SELECT device_key, db_key, list(dbid ORDER BY dbid) AS dbids, min(dbid) AS chosen
+FROM u GROUP BY device_key, db_key HAVING count(*) >= 2
+"""

@@ -17,6 +17,7 @@ from estate_audit.functions.numbers import usable_digits
 from estate_audit.operators.columns import fill_blanks, qcol
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.operators.rows import drop_order, first_per_key
+from estate_audit.plans import sql_text
 
 SPEC_COLUMNS = [c for c in schemas.PHYSICAL_HOSTS.fieldNames() if c != "raw_data"]
 HOSTS_REPORT_COLUMNS = schemas.HOSTS_FIXED.fieldNames()
@@ -214,3 +215,48 @@ def declared_unmapped_vms(vm_report: DataFrame, declarations: DataFrame) -> Data
     declared = declared_vm_placement(declarations).select("virtual_device").distinct()
     return vm_report.join(declared, "virtual_device", "left_anti").where(~present("physical_device")) \
         .select("virtual_device")
+
+
+HOST_OPTION_ROLLUP_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT device_name AS virtual_device, physical_host AS physical_device
+  FROM ({sql_text.DATABASE_VMS}) WHERE {sql_text.present('physical_host')}
+)
+SELECT p.physical_device, v.option, CAST(max(v.rank) AS INTEGER) AS rank,
+  {sql_text.symbol('max(v.rank)')} AS symbol
+FROM p JOIN ({sql_text.VM_FACTS}) v ON p.virtual_device = v.virtual_device
+GROUP BY p.physical_device, v.option
+"""
+
+DECLARED_VM_COUNTS_SQL = f"""
+SELECT physical_device, CAST(count(DISTINCT virtual_device) AS BIGINT) AS number_of_vms
+FROM (SELECT DISTINCT virtual_device, physical_device FROM host_declarations
+      WHERE virtual_device IS NOT NULL AND physical_device IS NOT NULL)
+WHERE virtual_device IN (SELECT device_name FROM ({sql_text.DATABASE_VMS}))
+GROUP BY physical_device
+"""
+
+DECLARED_HOST_OPTION_ROLLUP_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT virtual_device, physical_device FROM host_declarations
+  WHERE virtual_device IS NOT NULL AND physical_device IS NOT NULL
+), vm AS (
+  SELECT DISTINCT device_name AS virtual_device, physical_host FROM ({sql_text.DATABASE_VMS})
+), p AS (
+  SELECT DISTINCT vm.virtual_device, coalesce(d.physical_device,
+    CASE WHEN {sql_text.present('vm.physical_host')} THEN vm.physical_host END) AS physical_device
+  FROM vm LEFT JOIN d ON vm.virtual_device = d.virtual_device
+)
+SELECT p.physical_device, v.option, CAST(max(v.rank) AS INTEGER) AS rank,
+  {sql_text.symbol('max(v.rank)')} AS symbol
+FROM p JOIN ({sql_text.VM_FACTS}) v ON p.virtual_device = v.virtual_device
+WHERE p.physical_device IS NOT NULL
+GROUP BY p.physical_device, v.option
+"""
+
+DECLARED_UNMAPPED_VMS_SQL = f"""
+SELECT device_name AS virtual_device FROM ({sql_text.DATABASE_VMS}) v
+WHERE (physical_host IS NULL OR physical_host = '')
+  AND NOT EXISTS (SELECT 1 FROM host_declarations d
+                  WHERE d.virtual_device = v.device_name AND d.physical_device IS NOT NULL)
+"""

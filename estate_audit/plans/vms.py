@@ -14,6 +14,7 @@ from estate_audit.functions.numbers import fill_from_blob
 from estate_audit.operators.columns import fill_blanks, qcol
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.plans.databases import database_devices
+from estate_audit.plans import sql_text
 
 VM_REPORT_COLUMNS = schemas.VIRTUAL_DEVICES_FIXED.fieldNames() + ["domain"]
 ALL_DEVICES_REPORT_COLUMNS = schemas.VIRTUAL_DEVICES_FIXED.fieldNames()
@@ -135,3 +136,27 @@ def virtual_devices_report(vm_rows: DataFrame, allowed: DataFrame | None, vm_fac
 def unmapped_vms(vm_report: DataFrame) -> DataFrame:
     """VM report rows naming no physical host."""
     return vm_report.where(~present("physical_device")).select("virtual_device")
+
+
+DATABASE_VMS_SQL = sql_text.DATABASE_VMS
+
+VM_OPTION_ROLLUP_SQL = f"""
+SELECT virtual_device, option, rank, {sql_text.symbol('rank')} AS symbol FROM ({sql_text.VM_FACTS})
+"""
+
+VM_SIZING_COALESCED_SQL = """
+SELECT 'virtual_devices' AS source, device_name, number_of_virtual_processors,
+  coalesce(number_of_virtual_cores, total_number_of_cores) AS number_of_virtual_cores,
+  number_of_virtual_threads,
+  coalesce(lscpu_total_threads, total_number_of_cores) AS lscpu_total_threads
+FROM virtual_devices
+UNION ALL
+SELECT 'all_devices', device_name, total_number_of_processors, total_number_of_cores,
+  total_number_of_threads, total_number_of_cores
+FROM all_devices
+"""
+
+UNMAPPED_VMS_SQL = f"""
+SELECT device_name AS virtual_device FROM ({sql_text.DATABASE_VMS})
+WHERE physical_host IS NULL OR physical_host = ''
+"""
