@@ -21,8 +21,26 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def result_rank_sql(expr: str) -> str:
+    """SQL text of ``result_rank`` over a SQL expression."""
+    cases = " ".join(f"WHEN '{w}' THEN {r}" for w, r in RESULT_RANKS.items())
+    return f"CAST(CASE lower({expr}) {cases} ELSE 0 END AS INT)"
+
+
+def rank_symbol_sql(expr: str) -> str:
+    """SQL text of ``rank_symbol`` over a SQL expression."""
+    cases = " ".join(f"WHEN {r} THEN '{s}'" for r, s in RANK_SYMBOLS.items() if r)
+    return f"CASE {expr} {cases} ELSE '' END"
+
+
 def result_rank(col: Column | str) -> Column:
     """Rank of a raw result word; null and unknown words rank 0."""
+    if isinstance(col, str):
+        return F.expr(result_rank_sql(_ident(col)))
     word = F.lower(_c(col))
     expr = F.lit(0)
     for w, rank in sorted(RESULT_RANKS.items(), key=lambda kv: kv[1]):
@@ -32,6 +50,8 @@ def result_rank(col: Column | str) -> Column:
 
 def rank_symbol(col: Column | str) -> Column:
     """Report symbol of a rank; 0, null and out-of-scale ranks give ''."""
+    if isinstance(col, str):
+        return F.expr(rank_symbol_sql(_ident(col)))
     r = _c(col)
     expr = F.lit("")
     for rank in (1, 2, 3, 4):

@@ -8,9 +8,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 
+def ident(name: str) -> str:
+    """SQL identifier for an exact column name, even with dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def qcol(name: str) -> Column:
     """A column by its exact name, even with dots, spaces or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(ident(name))
+
+
+def select_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Projects columns by exact name in one call."""
+    return df.selectExpr(*[ident(n) for n in names])
 
 
 def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -20,30 +30,30 @@ def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = (
     null instead of failing the job. Columns named in ``keep`` (such as row-order
     columns) are carried after the schema block when present.
     """
-    present = set(df.columns)
-    cols = []
+    present = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
     for field in schema.fields:
-        if field.name in present:
-            current = df.schema[field.name].dataType
-            c = qcol(field.name)
-            if current != field.dataType:
-                c = c.cast("string").try_cast(field.dataType) if not isinstance(
-                    current, T.StringType) else c.try_cast(field.dataType)
-            cols.append(c.alias(field.name))
+        target = field.dataType.simpleString()
+        if field.name not in present:
+            exprs.append(f"CAST(NULL AS {target}) AS {ident(field.name)}")
+        elif present[field.name] == field.dataType:
+            exprs.append(ident(field.name))
+        elif isinstance(present[field.name], T.StringType):
+            exprs.append(f"try_cast({ident(field.name)} AS {target}) AS {ident(field.name)}")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    cols += [qcol(k) for k in keep if k in present and k not in schema.fieldNames()]
-    return df.select(*cols)
+            exprs.append(f"try_cast(CAST({ident(field.name)} AS STRING) AS {target}) AS {ident(field.name)}")
+    exprs += [ident(k) for k in keep if k in present and k not in schema.fieldNames()]
+    return df.selectExpr(*exprs)
 
 
 def null_placeholders(df: DataFrame, placeholder: str = "nan") -> DataFrame:
     """Nulls string cells equal to the placeholder exactly (whole cell, case-sensitive)."""
-    cols = [
-        F.when(qcol(f.name) == placeholder, F.lit(None).cast("string")).otherwise(qcol(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else qcol(f.name)
+    lit = "'" + placeholder.replace("'", "''") + "'"
+    return df.selectExpr(*[
+        f"CASE WHEN {ident(f.name)} = {lit} THEN NULL ELSE {ident(f.name)} END AS {ident(f.name)}"
+        if isinstance(f.dataType, T.StringType) else ident(f.name)
         for f in df.schema.fields
-    ]
-    return df.select(*cols)
+    ])
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -67,17 +77,16 @@ def order_columns(df: DataFrame, fixed: Sequence[str], rest: Sequence[str] | Non
     """Fixed block first (those present), then the rest in name order or as given."""
     head = [c for c in fixed if c in df.columns]
     tail = list(rest) if rest is not None else sorted(c for c in df.columns if c not in head)
-    return df.select(*[qcol(c) for c in head + tail])
+    return select_names(df, head + tail)
 
 
 def fill_blanks(df: DataFrame) -> DataFrame:
     """Shows missing strings as ''; numbers and booleans stay null."""
-    cols = [
-        F.coalesce(qcol(f.name), F.lit("")).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else qcol(f.name)
+    return df.selectExpr(*[
+        f"coalesce({ident(f.name)}, '') AS {ident(f.name)}" if isinstance(f.dataType, T.StringType)
+        else ident(f.name)
         for f in df.schema.fields
-    ]
-    return df.select(*cols)
+    ])
 
 
 def empty_report(spark, schema: T.StructType, options: Sequence[str] = ()) -> DataFrame:

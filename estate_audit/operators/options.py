@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from estate_audit.functions.usage import rank_symbol
-from estate_audit.operators.columns import qcol
+from estate_audit.functions.usage import rank_symbol, rank_symbol_sql
+from estate_audit.operators.columns import ident, qcol
 
 
 class OptionNameClash(ValueError):
@@ -43,7 +43,8 @@ def roll_up(child_facts: DataFrame, child_key: str, placement: DataFrame, parent
 def pivot_symbols(facts: DataFrame, keys: Sequence[str], options: Sequence[str]) -> DataFrame:
     """Long facts to one symbol column per option (given in order), '' where absent."""
     wide = facts.groupBy(*keys).pivot("option", list(options)).agg(F.max("rank"))
-    return wide.select(*[qcol(k) for k in keys], *[rank_symbol(qcol(o)).alias(o) for o in options])
+    return wide.selectExpr(*[ident(k) for k in keys],
+                           *[f"{rank_symbol_sql(ident(o))} AS {ident(o)}" for o in options])
 
 
 def attach_symbols(entities: DataFrame, key: str | Sequence[str], facts: DataFrame, options: Sequence[str],
@@ -58,10 +59,10 @@ def attach_symbols(entities: DataFrame, key: str | Sequence[str], facts: DataFra
     if not options:
         return entities
     wide = pivot_symbols(facts, fkeys, options)
-    wide = wide.select(*[qcol(f).alias(f"_fk{i}") for i, f in enumerate(fkeys)], *[qcol(o) for o in options])
+    wide = wide.selectExpr(*[f"{ident(f)} AS _fk{i}" for i, f in enumerate(fkeys)], *[ident(o) for o in options])
     cond = [qcol(k) == F.col(f"_fk{i}") for i, k in enumerate(keys)]
     joined = entities.join(wide, cond, "left")
-    return joined.select(
-        *[qcol(c) for c in entities.columns],
-        *[F.coalesce(qcol(o), F.lit("")).alias(o) for o in options],
+    return joined.selectExpr(
+        *[ident(c) for c in entities.columns],
+        *[f"coalesce({ident(o)}, '') AS {ident(o)}" for o in options],
     )

@@ -13,7 +13,7 @@ from estate_audit import schemas
 from estate_audit.functions.blobs import blob_value, parse_raw_data
 from estate_audit.functions.keys import present
 from estate_audit.functions.numbers import fill_from_blob
-from estate_audit.operators.columns import fill_blanks, qcol
+from estate_audit.operators.columns import fill_blanks, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.operators.rows import drop_order, first_per_key
 
@@ -63,4 +63,4 @@ def clusters_report(specs: DataFrame, cluster_facts: DataFrame, options: Sequenc
     fixed = schemas.CLUSTERS_FIXED.fieldNames()
     check_option_names(options, fixed)
     with_symbols = attach_symbols(specs.select(*fixed), "cluster_name", cluster_facts, options)
-    return fill_blanks(with_symbols.select(*[qcol(c) for c in fixed], *[qcol(o) for o in options]))
+    return fill_blanks(select_names(with_symbols, [*fixed, *options]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from estate_audit import schemas
 from estate_audit.functions.keys import normalize_key, present
-from estate_audit.operators.columns import fill_blanks, qcol
+from estate_audit.operators.columns import fill_blanks, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, pivot_symbols
 from estate_audit.operators.rows import ORDER_COLS, ORDER_FILE, ORDER_ROW, drop_order, first_per_key, global_position
 from estate_audit.plans.evidence import KEYS, chosen_dbids
@@ -82,7 +82,7 @@ def database_details(installed: DataFrame, clean_evidence: DataFrame, facts: Dat
     with_symbols = attach_symbols(with_id, list(KEYS), facts.withColumnRenamed("opt_key", "option"),
                                   options)
     cols = schemas.DATABASE_DETAILS_FIXED.fieldNames()
-    return fill_blanks(with_symbols.select(*[qcol(c) for c in cols], *[qcol(o) for o in options], *ORDER_COLS))
+    return fill_blanks(select_names(with_symbols, [*cols, *options, *ORDER_COLS]))
 
 
 def database_details_report(installed: DataFrame, clean_evidence: DataFrame, facts: DataFrame,

@@ -14,7 +14,7 @@ from estate_audit import schemas
 from estate_audit.functions.blobs import blob_has_key, blob_value, parse_raw_data
 from estate_audit.functions.keys import present
 from estate_audit.functions.numbers import usable_digits
-from estate_audit.operators.columns import fill_blanks, qcol
+from estate_audit.operators.columns import fill_blanks, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.operators.rows import drop_order, first_per_key
 from estate_audit.plans import sql_text
@@ -104,7 +104,7 @@ def _layout(hosts: DataFrame, host_facts: DataFrame, options: Sequence[str], has
     fixed = list(HOSTS_REPORT_COLUMNS) if has_sizing else [c for c in HOSTS_REPORT_COLUMNS if c != "lscpu_total_threads"] + ["sizing_note"]
     check_option_names(options, fixed)
     with_symbols = attach_symbols(hosts, "physical_device", host_facts, options)
-    return fill_blanks(with_symbols.select(*[qcol(c) for c in fixed], *[qcol(o) for o in options]))
+    return fill_blanks(select_names(with_symbols, [*fixed, *options]))
 
 
 def hosts_report(vm_report: DataFrame, specs: DataFrame, vm_facts: DataFrame, options: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from estate_audit.functions.keys import present
-from estate_audit.operators.columns import qcol
+from estate_audit.operators.columns import select_names
 from estate_audit.operators.rows import drop_order
 
 
@@ -53,7 +53,7 @@ def duplicate_host_specs(hosts: DataFrame) -> DataFrame:
     per_host = named.groupBy("device_name").agg(F.count(F.lit(1)).alias("spec_rows"),
                                                 first_cpu.alias("first_cpu_model"))
     distinct = (
-        named.select(*[qcol(c) for c in spec_cols]).distinct()
+        select_names(named, spec_cols).distinct()
         .groupBy("device_name").agg(F.count(F.lit(1)).alias("distinct_specs"))
     )
     return (

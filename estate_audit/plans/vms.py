@@ -11,7 +11,7 @@ from estate_audit import schemas
 from estate_audit.functions.blobs import blob_value, parse_raw_data
 from estate_audit.functions.keys import present
 from estate_audit.functions.numbers import fill_from_blob
-from estate_audit.operators.columns import fill_blanks, qcol
+from estate_audit.operators.columns import fill_blanks, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.plans.databases import database_devices
 from estate_audit.plans import sql_text
@@ -130,7 +130,7 @@ def virtual_devices_report(vm_rows: DataFrame, allowed: DataFrame | None, vm_fac
     if allowed is not None:
         rows = rows.join(allowed.select(F.col("device_name").alias("virtual_device")), "virtual_device", "left_semi")
     with_symbols = attach_symbols(rows, "virtual_device", vm_facts, options)
-    return fill_blanks(with_symbols.select(*[qcol(c) for c in fixed], *[qcol(o) for o in options]))
+    return fill_blanks(select_names(with_symbols, [*fixed, *options]))
 
 
 def unmapped_vms(vm_report: DataFrame) -> DataFrame:

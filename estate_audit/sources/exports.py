@@ -25,6 +25,10 @@ FORMATS = ("parquet", "json", "jsonl", "csv")
 SUFFIXES = {".parquet": "parquet", ".json": "json", ".jsonl": "jsonl", ".ndjson": "jsonl", ".csv": "csv"}
 
 
+# Exports whose jobs never depend on table order.
+UNORDERED = frozenset({"option_evidence"})
+
+
 class MissingExport(FileNotFoundError):
     """No usable file for a required export."""
 
@@ -51,16 +55,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None,
-                corrupt_column: bool = False) -> DataFrame:
+                corrupt_column: bool = False, with_order: bool = True) -> DataFrame:
     """Reads one export against its declared schema, with row-order columns.
 
     JSON is read as text fields and converted with ``try_cast``, because exporters
     quote numbers. A nested ``raw_data`` object arrives as its JSON text. With
     ``corrupt_column`` the JSON reader keeps malformed records in ``_corrupt_record``.
+    Without ``with_order`` no row-order columns are attached (for exports whose
+    jobs never ask for a first row, such as evidence).
     """
     kind = _format_of(path, fmt)
     if kind == "parquet":
         df = spark.read.schema(schema).parquet(path)
+        if not with_order:
+            return df
         return df.select(*schema.fieldNames(), F.col("_metadata.file_path").alias(ORDER_FILE),
                          F.col("_metadata.row_index").alias(ORDER_ROW))
     if kind in ("json", "jsonl"):
@@ -70,7 +78,9 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
             text_schema = text_schema.add(CORRUPT, T.StringType(), True)
             reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
         raw = reader.schema(text_schema).json(path)
-        raw = raw.withColumns({ORDER_FILE: F.col("_metadata.file_path"), ORDER_ROW: F.monotonically_increasing_id()})
+        if with_order:
+            raw = raw.withColumns({ORDER_FILE: F.col("_metadata.file_path"),
+                                   ORDER_ROW: F.monotonically_increasing_id()})
         keep = [*ORDER_COLS, CORRUPT] if corrupt_column else list(ORDER_COLS)
         return conform_columns(raw, schema, keep=keep)
     if kind == "csv":
@@ -154,7 +164,7 @@ def load_exports(spark: SparkSession, root: str, names: Mapping[str, T.StructTyp
         if name == "host_declarations":
             out[name] = read_declarations(spark, path)
         else:
-            out[name] = read_export(spark, path, schema)
+            out[name] = read_export(spark, path, schema, with_order=name not in UNORDERED)
     return out
 
 
@@ -165,4 +175,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise MissingExport(f"{name} not found under {root}")
     if name == "host_declarations":
         return read_declarations(spark, path)
-    return read_export(spark, path, schemas.EXPORTS[name])
+    return read_export(spark, path, schemas.EXPORTS[name], with_order=name not in UNORDERED)
