@@ -63,20 +63,35 @@ class Estate:
     def evidence(self) -> DataFrame:
         return ev.clean_evidence(self.table("option_evidence"))
 
+    @cached_property
+    def key_facts(self) -> DataFrame:
+        return ev.option_key_facts(self.evidence)
+
     @cached_property
     def facts(self) -> DataFrame:
+        if self._persisted:
+            return ev.facts_from_key_facts(self.key_facts)
         return ev.usage_facts(self.evidence)
 
     @property
     def options(self) -> list[str]:
         if self._options is None:
-            self._options = ev.option_names(self.evidence)
+            self._options = ev.option_names(self.evidence, self.key_facts if self._persisted else None)
         return self._options
 
+    _persisted = False
+
     def persist_facts(self) -> "Estate":
-        self.facts = self.facts.persist(StorageLevel.MEMORY_AND_DISK)
+        """Keeps the per-key usage aggregate (the input of every roll-up) after its first use."""
+        self.key_facts = self.key_facts.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted = True
+        self.__dict__.pop("facts", None)
         return self
 
+    def unpersist_facts(self) -> None:
+        if self._persisted:
+            self.key_facts.unpersist()
+
     # Databases --------------------------------------------------------------------
 
     @cached_property

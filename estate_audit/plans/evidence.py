@@ -50,6 +50,21 @@ def evidence_ranked(clean: DataFrame) -> DataFrame:
     )
 
 
+def option_key_facts(clean: DataFrame) -> DataFrame:
+    """Strongest usage per normalized (device, database, option) over every row naming
+    an option, including rows whose device or database key is empty.
+
+    Both the usage facts and the report option list derive from this one aggregate,
+    so persisting it lets a run scan evidence once.
+    """
+    ranked = with_keys(clean).where(present("opt_key"))
+    return max_rank(ranked.select(*FACT_KEYS, "rank"), list(KEYS), option="opt_key")
+
+
+def facts_from_key_facts(key_facts: DataFrame) -> DataFrame:
+    return key_facts.where(present("device_key") & present("db_key"))
+
+
 def usage_facts(clean: DataFrame) -> DataFrame:
     """Strongest usage per normalized (device, database, option) with all keys present."""
     ranked = with_keys(clean).where(present("device_key") & present("db_key") & present("opt_key"))
@@ -97,17 +112,17 @@ GROUP BY r
 """
 
 
-def option_names(clean: DataFrame) -> list[str]:
+def option_names(clean: DataFrame, key_facts: DataFrame | None = None) -> list[str]:
     """Sorted distinct normalized option names: the option columns of every report.
 
-    Computed as a distributed distinct; only the option names reach the driver,
-    because the report schemas depend on them.
+    Computed as a distributed distinct (from ``key_facts`` when given); only the
+    option names reach the driver, because the report schemas depend on them.
     """
-    rows = (
-        clean.select(normalize_key("option_name").alias("opt_key"))
-        .where(present("opt_key")).distinct().collect()
-    )
-    return sorted(r.opt_key for r in rows)
+    if key_facts is not None:
+        names = key_facts.select("opt_key").distinct()
+    else:
+        names = clean.select(normalize_key("option_name").alias("opt_key")).where(present("opt_key")).distinct()
+    return sorted(r.opt_key for r in names.collect())
 
 
 def option_catalog(clean: DataFrame) -> DataFrame:
