@@ -27,7 +27,8 @@ def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = (
     """Forces a column list: schema order, absent columns as typed nulls, extras dropped.
 
     Present columns of another type are converted with ``try_cast``, so junk becomes
-    null instead of failing the job. Columns named in ``keep`` (such as row-order
+    null instead of failing the job; nested values bound for a string column (a blob
+    exported as an object) become their JSON text. Columns named in ``keep`` (such as row-order
     columns) are carried after the schema block when present.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -38,10 +39,11 @@ def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = (
             exprs.append(f"CAST(NULL AS {target}) AS {ident(field.name)}")
         elif present[field.name] == field.dataType:
             exprs.append(ident(field.name))
-        elif isinstance(present[field.name], T.StringType):
-            exprs.append(f"try_cast({ident(field.name)} AS {target}) AS {ident(field.name)}")
+        elif isinstance(field.dataType, T.StringType) and isinstance(
+                present[field.name], (T.StructType, T.MapType, T.ArrayType)):
+            exprs.append(f"to_json({ident(field.name)}) AS {ident(field.name)}")
         else:
-            exprs.append(f"try_cast(CAST({ident(field.name)} AS STRING) AS {target}) AS {ident(field.name)}")
+            exprs.append(f"try_cast({ident(field.name)} AS {target}) AS {ident(field.name)}")
     exprs += [ident(k) for k in keep if k in present and k not in schema.fieldNames()]
     return df.selectExpr(*exprs)
 

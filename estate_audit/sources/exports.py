@@ -26,7 +26,7 @@ SUFFIXES = {".parquet": "parquet", ".json": "json", ".jsonl": "jsonl", ".ndjson"
 
 
 # Exports whose jobs never depend on table order.
-UNORDERED = frozenset({"option_evidence"})
+UNORDERED = frozenset({"option_evidence", "virtual_devices", "all_devices"})
 
 
 class MissingExport(FileNotFoundError):
@@ -58,6 +58,8 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
                 corrupt_column: bool = False, with_order: bool = True) -> DataFrame:
     """Reads one export against its declared schema, with row-order columns.
 
+    Parquet is read with the file's own types and conformed to the declared schema
+    (``try_cast`` where a collector wrote another type, such as counts as doubles).
     JSON is read as text fields and converted with ``try_cast``, because exporters
     quote numbers. A nested ``raw_data`` object arrives as its JSON text. With
     ``corrupt_column`` the JSON reader keeps malformed records in ``_corrupt_record``.
@@ -66,11 +68,11 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     """
     kind = _format_of(path, fmt)
     if kind == "parquet":
-        df = spark.read.schema(schema).parquet(path)
-        if not with_order:
-            return df
-        return df.select(*schema.fieldNames(), F.col("_metadata.file_path").alias(ORDER_FILE),
-                         F.col("_metadata.row_index").alias(ORDER_ROW))
+        raw = spark.read.parquet(path)
+        if with_order:
+            raw = raw.withColumns({ORDER_FILE: F.col("_metadata.file_path"),
+                                   ORDER_ROW: F.col("_metadata.row_index")})
+        return conform_columns(raw, schema, keep=ORDER_COLS)
     if kind in ("json", "jsonl"):
         text_schema = _as_strings(schema)
         reader = spark.read.option("multiLine", kind == "json").option("mode", "PERMISSIVE")

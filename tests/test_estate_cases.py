@@ -278,3 +278,31 @@ def test_ordered_details_positions(spark, data_root):
     for r in by_pos:
         seen_blank = seen_blank or r.dbid == ""
         assert not (seen_blank and r.dbid != "")
+
+
+def test_parquet_export_with_drifted_types(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from estate_audit.sources.exports import read_export
+    # A made-up host export whose collector wrote counts as doubles and added a column.
+    table = pa.table({"device_name": ["h1", "h2"], "total_number_of_cores": [16.0, None],
+                      "collector": ["x", "y"]})
+    pq.write_table(table, tmp_path / "physical_hosts.parquet")
+    df = read_export(spark, str(tmp_path / "physical_hosts.parquet"), schemas.PHYSICAL_HOSTS)
+    assert df.schema["total_number_of_cores"].dataType == schemas.PHYSICAL_HOSTS["total_number_of_cores"].dataType
+    assert "collector" not in df.columns
+    assert sorted((r.device_name, r.total_number_of_cores) for r in df.collect()) == [("h1", 16), ("h2", None)]
+
+
+def test_json_export_with_nested_blob_objects(spark, tmp_path):
+    # Made-up VM export rows: one blob as a nested object, one as a Python literal string.
+    write_json(tmp_path / "virtual_devices.json", [
+        {"device_name": "vm-1", "raw_data": {"cpu_speed": "2100 MHz", "siblings": "4", "lscpu_total_threads": 8}},
+        {"device_name": "vm-2", "lscpu_total_threads": "0", "raw_data": "{'siblings': 2, 'hyper_threading': None}"},
+    ])
+    from estate_audit.sources.exports import read_export
+    df = read_export(spark, str(tmp_path / "virtual_devices.json"), schemas.VIRTUAL_DEVICES)
+    got = {r.device_name: r for r in vms.vm_blob_fields(df).collect()}
+    assert (got["vm-1"].cpu_speed, got["vm-1"].siblings, got["vm-1"].lscpu_total_threads) == ("2100 MHz", 4, 8)
+    assert (got["vm-2"].siblings, got["vm-2"].hyper_threading, got["vm-2"].lscpu_total_threads) == (2, None, 0)
