@@ -21,6 +21,16 @@ def normalize_key(col: Column | str) -> Column:
     return F.lower(strip_outer_whitespace(col))
 
 
+def has_text(col: Column | str) -> Column:
+    """True where ``normalize_key(col)`` would be neither null nor ''.
+
+    Tests the raw name with one anchored match, so a filter on key presence does
+    not evaluate the key's own regular expression a second time.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNotNull() & ~c.rlike(f"^{WHITESPACE_CLASS}*$")
+
+
 def is_empty_key(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | (c == "")

@@ -137,7 +137,8 @@ def vm_option_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vm_sizing_coalesced(spark: SparkSession, source_dir: str) -> DataFrame:
     e = _estate(spark, source_dir)
-    return vm.vm_sizing_coalesced(e.exports.get("virtual_devices"), e.exports.get("all_devices"))
+    return vm.vm_sizing_coalesced(e.table("virtual_devices") if e.has("virtual_devices") else None,
+                                  e.table("all_devices") if e.has("all_devices") else None)
 
 
 def vm_blob_fields(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,35 +26,56 @@ from estate_audit.sources.exports import MissingExport, load_exports, read_with_
 
 class Estate:
     def __init__(self, spark: SparkSession, exports: Mapping[str, DataFrame],
-                 options: Sequence[str] | None = None, host_source: str | None = None):
+                 options: Sequence[str] | None = None, host_source: str | None = None,
+                 root: str | None = None):
         self.spark = spark
         self.exports = dict(exports)
         self._options = list(options) if options is not None else None
         self._host_source = host_source
+        self._root = root
+        self._looked_up: set[str] = set(self.exports)
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, options: Sequence[str] | None = None) -> "Estate":
-        """Reads every export found under ``root`` (Parquet, JSON, JSON Lines or CSV).
+        """Exports under ``root`` (Parquet, JSON, JSON Lines or CSV), each read when first used.
 
-        The host export is checked for malformed records; if it is missing or
-        malformed the declarations stand in for it.
+        The host export is checked for malformed records when first needed; if it is
+        missing or malformed the declarations stand in for it.
         """
-        exports = load_exports(spark, root, {k: v for k, v in schemas.EXPORTS.items() if k != "physical_hosts"})
-        hosts_path = resolve_export(spark, root, "physical_hosts")
-        decl_path = resolve_export(spark, root, "host_declarations")
-        source, hosts = read_with_fallback(spark, hosts_path, schemas.PHYSICAL_HOSTS, decl_path)
+        return cls(spark, {}, options, root=root)
+
+    def _look_up(self, name: str) -> None:
+        if name in self._looked_up or self._root is None:
+            return
+        self._looked_up.add(name)
+        if name in ("physical_hosts", "host_declarations"):
+            self._resolve_hosts()
+            return
+        found = load_exports(self.spark, self._root, {name: schemas.EXPORTS[name]})
+        self.exports.update(found)
+
+    def _resolve_hosts(self) -> None:
+        self._looked_up.update({"physical_hosts", "host_declarations"})
+        hosts_path = resolve_export(self.spark, self._root, "physical_hosts")
+        decl_path = resolve_export(self.spark, self._root, "host_declarations")
+        source, hosts = read_with_fallback(self.spark, hosts_path, schemas.PHYSICAL_HOSTS, decl_path)
         if source == "primary":
-            exports["physical_hosts"] = hosts
+            self.exports["physical_hosts"] = hosts
+            if decl_path:
+                self.exports["host_declarations"] = load_exports(
+                    self.spark, self._root, {"host_declarations": schemas.HOST_DECLARATIONS})["host_declarations"]
         elif source == "fallback":
-            exports["host_declarations"] = hosts
-        return cls(spark, exports, options, host_source=source)
+            self.exports["host_declarations"] = hosts
+        self._host_source = source
 
     def table(self, name: str) -> DataFrame:
+        self._look_up(name)
         if name not in self.exports:
             raise MissingExport(f"export {name!r} is not available")
         return self.exports[name]
 
     def has(self, name: str) -> bool:
+        self._look_up(name)
         return name in self.exports
 
     # Evidence ---------------------------------------------------------------------
@@ -136,6 +157,8 @@ class Estate:
     @property
     def host_source(self) -> str:
         """'primary' (host export), 'fallback' (declarations) or 'none'."""
+        if self._host_source is None and self._root is not None:
+            self._resolve_hosts()
         if self._host_source is None:
             if self.has("physical_hosts"):
                 self._host_source = "primary"

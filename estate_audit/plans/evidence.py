@@ -7,10 +7,12 @@ the rows is combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from estate_audit import schemas
-from estate_audit.functions.keys import normalize_key, present
+from estate_audit.functions.keys import has_text, normalize_key, present
 from estate_audit.functions.usage import rank_symbol, result_rank
 from estate_audit.operators.columns import conform_columns, null_placeholders
 from estate_audit.operators.options import max_rank
@@ -42,6 +44,14 @@ def with_keys(clean: DataFrame) -> DataFrame:
     }).withColumn("symbol", rank_symbol("rank"))
 
 
+RAW_NAMES = {"device_key": "device_name", "db_key": "database_name", "opt_key": "option_name"}
+
+
+def keyed_where_present(clean: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose listed keys are neither null nor '', with keys, rank and symbol."""
+    return with_keys(clean.where(reduce(lambda a, b: a & b, [has_text(RAW_NAMES[k]) for k in keys])))
+
+
 def evidence_ranked(clean: DataFrame) -> DataFrame:
     """Each evidence row with raw names, normalized keys, rank and symbol."""
     return with_keys(clean).select(
@@ -57,7 +67,7 @@ def option_key_facts(clean: DataFrame) -> DataFrame:
     Both the usage facts and the report option list derive from this one aggregate,
     so persisting it lets a run scan evidence once.
     """
-    ranked = with_keys(clean).where(present("opt_key"))
+    ranked = keyed_where_present(clean, "opt_key")
     return max_rank(ranked.select(*FACT_KEYS, "rank"), list(KEYS), option="opt_key")
 
 
@@ -67,7 +77,7 @@ def facts_from_key_facts(key_facts: DataFrame) -> DataFrame:
 
 def usage_facts(clean: DataFrame) -> DataFrame:
     """Strongest usage per normalized (device, database, option) with all keys present."""
-    ranked = with_keys(clean).where(present("device_key") & present("db_key") & present("opt_key"))
+    ranked = keyed_where_present(clean, *FACT_KEYS)
     return max_rank(ranked.select(*FACT_KEYS, "rank"), list(KEYS), option="opt_key")
 
 
@@ -121,13 +131,13 @@ def option_names(clean: DataFrame, key_facts: DataFrame | None = None) -> list[s
     if key_facts is not None:
         names = key_facts.select("opt_key").distinct()
     else:
-        names = clean.select(normalize_key("option_name").alias("opt_key")).where(present("opt_key")).distinct()
+        names = clean.where(has_text("option_name")).select(normalize_key("option_name").alias("opt_key")).distinct()
     return sorted(r.opt_key for r in names.collect())
 
 
 def option_catalog(clean: DataFrame) -> DataFrame:
     """Every option in evidence: row volume, database coverage, databases where used, spellings."""
-    keyed = with_keys(clean).where(present("opt_key"))
+    keyed = keyed_where_present(clean, "opt_key")
     spellings = (
         keyed.groupBy("opt_key", "option_name").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("opt_key").agg(
@@ -170,12 +180,8 @@ FROM option_evidence
 
 def usable_dbids(clean: DataFrame) -> DataFrame:
     """Distinct non-blank ids per database key; null, '', 'nan' and '0' are blank."""
-    return (
-        with_keys(clean)
-        .where(present("device_key") & present("db_key") & F.col("dbid").isNotNull()
-               & ~F.col("dbid").isin(*BLANK_DBIDS))
-        .select("device_key", "db_key", "dbid").distinct()
-    )
+    usable = F.col("dbid").isNotNull() & ~F.col("dbid").isin(*BLANK_DBIDS)
+    return keyed_where_present(clean.where(usable), *KEYS).select("device_key", "db_key", "dbid").distinct()
 
 
 def chosen_dbids(clean: DataFrame) -> DataFrame:
@@ -199,10 +205,9 @@ def approx_option_device_counts(clean: DataFrame, rsd: float = 0.01) -> DataFram
     The relative standard deviation defaults to 1%, so estimates stay well inside
     a 5% error bound; options without usage give 0.
     """
-    keyed = with_keys(clean)
-    options = keyed.where(present("opt_key")).select(F.col("opt_key").alias("option")).distinct()
+    options = keyed_where_present(clean, "opt_key").select(F.col("opt_key").alias("option")).distinct()
     used = (
-        keyed.where(present("opt_key") & present("device_key") & (F.col("rank") >= 1))
+        keyed_where_present(clean, "opt_key", "device_key").where(F.col("rank") >= 1)
         .groupBy(F.col("opt_key").alias("option"))
         .agg(F.approx_count_distinct("device_key", rsd).alias("_n"))
     )
