@@ -460,3 +460,95 @@ class Estate:
 
 TEXT_HOST = {"cluster_name", "physical_device", "operating_system_type", "esx_version", "manufacturer", "model",
              "cpu_model", "data_source"}
+
+
+def _placement_rows(b):
+    specs = b.first_specs()
+    cluster_names = {r["device_name"] for r in b.clusters if r["device_name"] is not None}
+    out = set()
+    for dev, dbn in {(r["device_name"], r["database_name"]) for r in b.db}:
+        hosts = {v["physical_host"] for v in b.vms
+                 if dev is not None and v["device_name"] == dev and present(v["physical_host"])}
+        for h in (hosts or {None}):
+            cl = specs.get(h, {}).get("cluster_name") if h is not None else None
+            out.add((dev, dbn, h, cl, None if cl is None else cl in cluster_names))
+    return sorted(out, key=repr)
+
+
+def _thread_sums(b):
+    sums = defaultdict(int)
+    for r in b.vm_rows_placed():
+        sums[r["physical_device"]] += r["lscpu_total_threads"] or 0
+    return [(h, s) for h, s in sums.items()]
+
+
+def _core_factors(b):
+    specs, out = b.first_specs(), []
+    for r in b.hosts_report():
+        h = r["physical_device"]
+        own = specs.get(h, {}).get("oracle_core_factor")
+        vm = [v["oracle_core_factor"] for v in b.vms if v["physical_host"] == h
+              and v["device_name"] in b.db_devices() and v["oracle_core_factor"] is not None]
+        out.append((h, own if own is not None else (max(vm) if vm else None)))
+    return out
+
+
+def _outside_clusters(b):
+    names = {r["device_name"] for r in b.clusters}
+    return [(r["physical_device"], r["cluster_name"]) for r in b.hosts_report()
+            if r["cluster_name"] != "" and r["cluster_name"] not in names]
+
+
+def _duplicate_specs(b):
+    groups = defaultdict(list)
+    for r in b.hosts:
+        if r["device_name"] is not None:
+            groups[r["device_name"]].append(r)
+    return [(h, len(rows), len({tuple(sorted(r.items())) for r in rows}), rows[0]["cpu_model"])
+            for h, rows in groups.items() if len(rows) >= 2]
+
+
+def _declared_specs(b):
+    return [dict(physical_device=h, virtualization_type="declared", cluster_name="DECLARED",
+                 operating_system_type="unknown", esx_version="N/A", **{k: r[k] for k in (
+                     "manufacturer", "model", "cpu_model", "total_number_of_processors", "cores_per_cpu",
+                     "total_number_of_cores")})
+            for h, r in b.declared_specs().items()]
+
+
+def _usage_counts(b):
+    counts = defaultdict(int)
+    for (_d, _n, opt), rk in b.db_symbols().items():
+        if rk:
+            counts[("database", opt, SYMBOLS[rk])] += 1
+    opts = b.options()
+    for level, rows, key_col in (("vm", b.vm_report(), "virtual_device"), ("host", b.hosts_report(), None),
+                                 ("cluster", b.clusters_report(), None)):
+        if level == "vm":
+            seen = {}
+            for r in rows:
+                seen[r[key_col]] = r
+            rows = list(seen.values())
+        for r in rows:
+            for o in opts:
+                if r[o]:
+                    counts[(level, o, r[o])] += 1
+    return [(lv, o, s, n) for (lv, o, s), n in counts.items()]
+
+
+def _matrix(b):
+    opts = sorted({k[2] for k in b.facts()})
+    rows = defaultdict(dict)
+    for (dk, bk, ok), rk in b.facts().items():
+        rows[(dk, bk)][ok] = SYMBOLS[rk]
+    return [dict(device_key=dk, db_key=bk, **{o: cells.get(o, "") for o in opts}) for (dk, bk), cells in rows.items()]
+
+
+Estate.placement_rows = _placement_rows
+Estate.thread_sums = _thread_sums
+Estate.core_factors = _core_factors
+Estate.outside_clusters = _outside_clusters
+Estate.duplicate_specs = _duplicate_specs
+Estate.declared_host_specs = _declared_specs
+Estate.usage_counts = _usage_counts
+Estate.matrix = _matrix

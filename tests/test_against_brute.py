@@ -47,6 +47,14 @@ CASES = {
     "declared_hosts_report": (jobs.declared_hosts_report, lambda b: b.declared_hosts_report()),
     "cluster_specs": (jobs.cluster_specs, lambda b: list(b.cluster_specs().values())),
     "clusters_report": (jobs.clusters_report, lambda b: b.clusters_report()),
+    "estate_placement": (jobs.estate_placement, lambda b: b.placement_rows()),
+    "host_thread_sums": (jobs.host_thread_sums, lambda b: b.thread_sums()),
+    "host_core_factor": (jobs.host_core_factor, lambda b: b.core_factors()),
+    "hosts_outside_cluster_export": (jobs.hosts_outside_cluster_export, lambda b: b.outside_clusters()),
+    "duplicate_host_specs": (jobs.duplicate_host_specs, lambda b: b.duplicate_specs()),
+    "declared_host_specs": (jobs.declared_host_specs, lambda b: b.declared_host_specs()),
+    "option_usage_counts": (jobs.option_usage_counts, lambda b: b.usage_counts()),
+    "database_option_matrix": (jobs.database_option_matrix, lambda b: b.matrix()),
 }
 
 
