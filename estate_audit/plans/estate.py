@@ -109,9 +109,20 @@ class Estate:
         self.__dict__.pop("facts", None)
         return self
 
+    def persist_vm_report(self) -> "Estate":
+        """Keeps the Virtual Devices report, which the Hosts, Clusters and unmapped-VM
+        outputs all read, so VM blobs are parsed once per run."""
+        self.vm_report = self.vm_report.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted_vms = True
+        return self
+
+    _persisted_vms = False
+
     def unpersist_facts(self) -> None:
         if self._persisted:
             self.key_facts.unpersist()
+        if self._persisted_vms:
+            self.vm_report.unpersist()
 
     # Databases --------------------------------------------------------------------
 
