@@ -316,14 +316,12 @@ def usage_facts_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     The split by sample year stands in for evidence arriving after the standing
     table was built; the merged table equals the facts over all evidence.
     """
-    from estate_audit.streaming.merge import upsert_facts_table
+    from estate_audit.streaming.merge import create_facts_table, upsert_facts_table
     e = _estate(spark, source_dir)
     older = F.coalesce(F.substring(F.col("last_sample_date"), 1, 4).isin("2024", "2025"), F.lit(False))
-    standing = ev.usage_facts(e.evidence.where(older))
-    batch = ev.usage_facts(e.evidence.where(~older))
     table = f"{work_dir(spark, 'facts-merge')}/facts"
-    standing.write.parquet(table)
-    return upsert_facts_table(spark, table, batch)
+    create_facts_table(spark, table, ev.usage_facts(e.evidence.where(older)))
+    return upsert_facts_table(spark, table, ev.usage_facts(e.evidence.where(~older)))
 
 
 def audit_rollup_run(spark: SparkSession, source_dir: str, run_ts: str | None = None,

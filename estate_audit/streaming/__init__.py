@@ -4,9 +4,11 @@ from estate_audit.streaming.evidence_stream import (
     evidence_stream, read_evidence_table, read_usage_facts_table, start_evidence_ingest,
     start_usage_facts_stream,
 )
-from estate_audit.streaming.merge import merge_usage_facts, upsert_facts_table
+from estate_audit.streaming.facts_table import read_facts, write_version
+from estate_audit.streaming.merge import create_facts_table, merge_usage_facts, upsert_facts_table
 
 __all__ = [
     "evidence_stream", "read_evidence_table", "read_usage_facts_table", "start_evidence_ingest",
-    "start_usage_facts_stream", "merge_usage_facts", "upsert_facts_table",
+    "start_usage_facts_stream", "merge_usage_facts", "upsert_facts_table", "create_facts_table",
+    "read_facts", "write_version",
 ]

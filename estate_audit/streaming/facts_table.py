@@ -1,0 +1,63 @@
+"""A usage-facts table that is replaced by versions and never rewritten in place.
+
+Each version's rows go to a folder of their own (``data/version=<n>-<id>``); a
+one-row commit record (version, folder) is appended to ``commits`` only after the
+rows are written. Readers take the folder of the highest committed version, so a
+version interrupted mid-write is never seen, and nothing is ever deleted. A
+version written twice (a replayed stream batch) has two complete, equal folders;
+either may be read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+FACTS_SCHEMA = "device_key string, db_key string, opt_key string, rank int, symbol string"
+COMMITS_SCHEMA = "version long, path string"
+
+
+class NoCommittedVersion(LookupError):
+    """The facts table has no committed version yet."""
+
+
+def _commits(table: str) -> str:
+    return f"{table.rstrip('/')}/commits"
+
+
+def write_version(spark: SparkSession, table: str, facts: DataFrame, version: int) -> str:
+    """Writes ``facts`` as ``version`` of the table and commits it; returns its folder."""
+    folder = f"{table.rstrip('/')}/data/version={version}-{uuid.uuid4().hex}"
+    facts.select("device_key", "db_key", "opt_key", "rank", "symbol").write.mode("errorifexists").parquet(folder)
+    commit = spark.createDataFrame([(int(version), folder)], COMMITS_SCHEMA)
+    commit.write.mode("append").parquet(_commits(table))
+    return folder
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[int, str]:
+    """(version, folder) of the highest committed version."""
+    try:
+        commits = spark.read.schema(COMMITS_SCHEMA).parquet(_commits(table))
+        rows = commits.orderBy(F.col("version").desc(), F.col("path").desc()).limit(1).collect()
+    except Exception as e:  # a table without commits has no commits folder yet
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            rows = []
+        else:
+            raise
+    if not rows:
+        raise NoCommittedVersion(f"no committed version in {table}")
+    return int(rows[0].version), rows[0].path
+
+
+def read_facts(spark: SparkSession, table: str) -> DataFrame:
+    """The current (highest committed) version of the facts table."""
+    _, folder = latest_version(spark, table)
+    return spark.read.schema(FACTS_SCHEMA).parquet(folder)
+
+
+def next_version(spark: SparkSession, table: str) -> int:
+    try:
+        return latest_version(spark, table)[0] + 1
+    except NoCommittedVersion:
+        return 0

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from estate_audit.functions.usage import rank_symbol
 from estate_audit.plans.evidence import FACT_KEYS
-
-FACTS_SCHEMA = "device_key string, db_key string, opt_key string, rank int, symbol string"
+from estate_audit.streaming.facts_table import FACTS_SCHEMA, latest_version, write_version
 
 
 def merge_usage_facts(standing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -26,13 +25,24 @@ def merge_usage_facts(standing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_facts_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Writes the merge of ``batch`` into the facts table at ``table``, in its place.
+    """Merges ``batch`` into the current version of the facts table at ``table`` and
+    commits the result as the next version, which then stands in place of the old one.
 
-    The merge is checkpointed first (to ``spark.checkpoint.dir``), which cuts its
-    lineage to the old table so the table's own folder can be overwritten.
-    Returns the merged facts with their ``changed`` flags.
+    Returns the merged facts with their ``changed`` flags, read from the committed
+    version and the old one (both immutable).
     """
-    standing = spark.read.schema(FACTS_SCHEMA).parquet(table)
-    merged = merge_usage_facts(standing, batch).checkpoint(eager=True)
-    merged.select(*FACT_KEYS, "rank", "symbol").write.mode("overwrite").parquet(table)
-    return merged
+    version, old_folder = latest_version(spark, table)
+    standing = spark.read.schema(FACTS_SCHEMA).parquet(old_folder)
+    merged = merge_usage_facts(standing, batch)
+    new_folder = write_version(spark, table, merged, version + 1)
+    written = spark.read.schema(FACTS_SCHEMA).parquet(new_folder)
+    flags = merge_usage_facts(standing, batch).select(*FACT_KEYS, "changed")
+    return written.join(flags, list(FACT_KEYS), "inner")
+
+
+def create_facts_table(spark: SparkSession, table: str, facts: DataFrame) -> None:
+    """Starts a facts table with ``facts`` as its first version."""
+    if "symbol" not in facts.columns:
+        facts = facts.withColumn("symbol", rank_symbol("rank"))
+    write_version(spark, table, facts, 0)
+
