@@ -31,11 +31,6 @@ def has_text(col: Column | str) -> Column:
     return c.isNotNull() & ~c.rlike(f"^{WHITESPACE_CLASS}*$")
 
 
-def is_empty_key(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (c == "")
-
-
 def present(col: Column | str) -> Column:
     """True where a key is neither null nor ''."""
     c = F.col(col) if isinstance(col, str) else col

@@ -2,19 +2,19 @@
 
 from estate_audit.operators.columns import (
     conform_columns, empty_report, ensure_columns, fill_blanks, normalize_headers,
-    null_placeholders, order_columns, prune_columns, qcol,
+    null_placeholders, order_columns, prune_columns, qcol, select_names,
 )
 from estate_audit.operators.options import (
-    OptionNameClash, attach_symbols, check_option_names, max_rank, pivot_symbols, roll_up,
+    OptionNameClash, attach_symbols, check_option_names, max_rank, pivot_symbols,
 )
 from estate_audit.operators.rows import (
-    ORDER_COLS, drop_order, first_appearance, first_per_key, global_position, with_table_order,
+    ORDER_COLS, drop_order, first_per_key, global_position, with_table_order,
 )
 
 __all__ = [
     "conform_columns", "empty_report", "ensure_columns", "fill_blanks", "normalize_headers",
-    "null_placeholders", "order_columns", "prune_columns", "qcol", "OptionNameClash",
-    "attach_symbols", "check_option_names", "max_rank", "pivot_symbols", "roll_up",
-    "ORDER_COLS", "drop_order", "first_appearance", "first_per_key", "global_position",
+    "null_placeholders", "order_columns", "prune_columns", "qcol", "select_names", "OptionNameClash",
+    "attach_symbols", "check_option_names", "max_rank", "pivot_symbols",
+    "ORDER_COLS", "drop_order", "first_per_key", "global_position",
     "with_table_order",
 ]

@@ -30,16 +30,6 @@ def max_rank(facts: DataFrame, keys: Sequence[str], option: str = "option") -> D
     )
 
 
-def roll_up(child_facts: DataFrame, child_key: str, placement: DataFrame, parent_key: str,
-            parent_child_key: str | None = None) -> DataFrame:
-    """Rolls child facts up to parents: join the child -> parent placement, then take
-    the highest rank per parent and option. ``placement`` must already be distinct."""
-    link = parent_child_key or child_key
-    joined = child_facts.join(placement.withColumnRenamed(link, child_key) if link != child_key else placement,
-                              child_key, "inner")
-    return max_rank(joined.select(parent_key, "option", "rank"), [parent_key])
-
-
 def pivot_symbols(facts: DataFrame, keys: Sequence[str], options: Sequence[str]) -> DataFrame:
     """Long facts to one symbol column per option (given in order), '' where absent."""
     wide = facts.groupBy(*keys).pivot("option", list(options)).agg(F.max("rank"))

@@ -38,14 +38,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
-def first_appearance(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct key with the order columns of its first appearance."""
-    df = with_table_order(df)
-    return df.groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c) for c in ORDER_COLS])).alias("_first")
-    ).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLS])
-
-
 def global_position(df: DataFrame, order: Sequence[str], bucket: Sequence[str], name: str = "position") -> DataFrame:
     """Numbers rows 1..n by ``order`` without funnelling the table through one task.
 
