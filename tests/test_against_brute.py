@@ -44,6 +44,7 @@ CASES = {
                          lambda b: [dict(physical_device=k, **v) for k, v in b.first_specs().items()]),
     "vmware_host_repair": (jobs.vmware_host_repair, lambda b: [b.repair(r) for r in b.hosts]),
     "hosts_report": (jobs.hosts_report, lambda b: b.hosts_report()),
+    "hosts_report_auto_source": (jobs.hosts_report_auto_source, lambda b: b.hosts_report()),
     "declared_hosts_report": (jobs.declared_hosts_report, lambda b: b.declared_hosts_report()),
     "cluster_specs": (jobs.cluster_specs, lambda b: list(b.cluster_specs().values())),
     "clusters_report": (jobs.clusters_report, lambda b: b.clusters_report()),
