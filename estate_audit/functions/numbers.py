@@ -65,6 +65,12 @@ def zero_value(dtype: T.DataType) -> Column:
     return F.lit("")
 
 
+def is_blank(col: Column | str, dtype: T.DataType) -> Column:
+    """True where a value may be filled in: null, or the zero value of its type (0, false, '')."""
+    c = _c(col)
+    return c.isNull() | (c == zero_value(dtype))
+
+
 def fill_from_blob(start: Column, blob_value: Column, dtype: T.DataType) -> Column:
     """Blob filling: a null start takes the blob's value; 0, false or '' takes it only
     when the blob has a usable value; any other start stays."""

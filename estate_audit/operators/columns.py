@@ -63,6 +63,12 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Maps export names to report names, ignoring names the table does not have."""
+    present = {old: new for old, new in mapping.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
 def ensure_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Adds every absent schema column as a typed null; other columns stay."""
     missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from estate_audit.functions.usage import rank_symbol, rank_symbol_sql
+from estate_audit.functions.usage import rank_symbol, rank_symbol_sql, symbol_rank
 from estate_audit.operators.columns import ident, qcol
 
 
@@ -56,3 +56,17 @@ def attach_symbols(entities: DataFrame, key: str | Sequence[str], facts: DataFra
         *[ident(c) for c in entities.columns],
         *[f"coalesce({ident(o)}, '') AS {ident(o)}" for o in options],
     )
+
+
+def option_facts(report: DataFrame, keys: Sequence[str], options: Sequence[str]) -> DataFrame:
+    """A wide report's option columns back to long (key..., option, rank, symbol) facts.
+
+    Blank cells are left out, so this undoes ``attach_symbols`` for the cells it filled.
+    """
+    if not options:
+        return report.select(*[qcol(k) for k in keys]).limit(0).withColumns(
+            {"option": F.lit(None).cast("string"), "rank": F.lit(None).cast("int"),
+             "symbol": F.lit(None).cast("string")})
+    long = report.select(*[qcol(k) for k in keys], *[qcol(o) for o in options]).unpivot(
+        [qcol(k) for k in keys], [qcol(o) for o in options], "option", "symbol")
+    return long.where(F.col("symbol") != "").select(*keys, "option", symbol_rank("symbol").alias("rank"), "symbol")

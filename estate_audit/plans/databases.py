@@ -91,6 +91,12 @@ def database_details_report(installed: DataFrame, clean_evidence: DataFrame, fac
     return drop_order(database_details(installed, clean_evidence, facts, options))
 
 
+def sort_database_details(details: DataFrame) -> DataFrame:
+    """Database Details in write order (rows with an id first, then by first appearance),
+    as a range-partitioned sort; the row-order columns are dropped afterwards."""
+    return drop_order(details.orderBy((F.col("dbid") == "").cast("int"), ORDER_FILE, ORDER_ROW))
+
+
 def ordered_database_details(details: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
     """Write order of Database Details: rows with an id first, then by first appearance.
 

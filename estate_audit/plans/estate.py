@@ -248,13 +248,22 @@ class Estate:
 
     # All reports ------------------------------------------------------------------
 
-    def reports(self) -> dict[str, DataFrame]:
-        """The five audit reports and the unmapped VMs, keyed by dataset name."""
+    def reports(self, ordered: bool = False) -> dict[str, DataFrame]:
+        """The five audit reports and the unmapped VMs, keyed by dataset name.
+
+        With ``ordered`` the reports that have a row order are sorted for writing:
+        Database Details with an id first, then by arrival; Hosts by name.
+        """
+        details, hosts = self.database_details, self.hosts_report_auto
+        if ordered:
+            details = db.sort_database_details(
+                db.database_details(self.installed, self.evidence, self.facts, self.options))
+            hosts = hosts.orderBy("physical_device")
         return {
             "evidence": ev.evidence_report(self.table("option_evidence")),
-            "database_details": self.database_details,
+            "database_details": details,
             "virtual_devices": self.vm_report,
-            "hosts": self.hosts_report_auto,
+            "hosts": hosts,
             "clusters": self.clusters_report_for_hosts(),
             "unmapped_vms": self.unmapped,
         }

@@ -63,3 +63,45 @@ def test_first_available_source(spark, tmp_path):
                                            (str(present), None)]) == (1, str(present))
     with pytest.raises(MissingExport):
         first_available_source(spark, [(str(tmp_path / "nothing.json"), None)])
+
+
+def test_is_blank_rename_and_option_facts(spark):
+    from estate_audit.functions.numbers import is_blank
+    from estate_audit.operators.columns import rename_columns
+    from estate_audit.operators.options import attach_symbols, option_facts
+
+    df = spark.createDataFrame([(0, "", False), (3, "x", True), (None, None, None)], "n long, s string, b boolean")
+    got = df.select(is_blank("n", schemas.L).alias("n"), is_blank("s", schemas.S).alias("s"),
+                    is_blank("b", schemas.B).alias("b")).collect()
+    assert [tuple(r) for r in got] == [(True, True, True), (False, False, False), (True, True, True)]
+    assert rename_columns(df, {"n": "count", "absent": "x"}).columns == ["count", "s", "b"]
+
+    facts = spark.createDataFrame([("vm-1", "a.b", 4), ("vm-1", "c", 2), ("vm-2", "c", 0)],
+                                  "virtual_device string, option string, rank int")
+    entities = spark.createDataFrame([("vm-1",), ("vm-2",), ("vm-3",)], "virtual_device string")
+    wide = attach_symbols(entities, "virtual_device", facts, ["a.b", "c"])
+    back = option_facts(wide, ["virtual_device"], ["a.b", "c"])
+    assert sorted(tuple(r) for r in back.collect()) == [("vm-1", "a.b", 4, "+"), ("vm-1", "c", 2, "#")]
+
+
+def test_write_reports_and_ordered_run(spark, tmp_path, data_root):
+    import os
+
+    from estate_audit.plans.audit import audit_rollup_run
+    from estate_audit.plans.estate import Estate
+    from estate_audit.sources.sinks import write_reports
+
+    counts = write_reports({"one": spark.range(3)}, str(tmp_path / "plain"))
+    assert counts == {"one": 3} and spark.read.parquet(str(tmp_path / "plain" / "one")).count() == 3
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "runs")
+    rows = {r.report: r.rows for r in audit_rollup_run(
+        spark, Estate.from_path(spark, folder), out, "20270102_030405", ordered=True).collect()}
+    hosts = spark.read.parquet(os.path.join(out, "hosts", "run_ts=20270102_030405"))
+    assert rows["hosts"] == hosts.count()
+    names = [r.physical_device for r in hosts.collect()]
+    assert names == sorted(names)
+    details = spark.read.parquet(os.path.join(out, "database_details", "run_ts=20270102_030405")).collect()
+    ids = [r.dbid for r in details]
+    assert ids.index("") > 0 and all(i == "" for i in ids[ids.index(""):])
