@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 FACTS_SCHEMA = "device_key string, db_key string, opt_key string, rank int, symbol string"
@@ -40,11 +41,10 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, str]:
     try:
         commits = spark.read.schema(COMMITS_SCHEMA).parquet(_commits(table))
         rows = commits.orderBy(F.col("version").desc(), F.col("path").desc()).limit(1).collect()
-    except Exception as e:  # a table without commits has no commits folder yet
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            rows = []
-        else:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in (e.getCondition() or "") and "Path does not exist" not in str(e):
             raise
+        rows = []
     if not rows:
         raise NoCommittedVersion(f"no committed version in {table}")
     return int(rows[0].version), rows[0].path
