@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from estate_audit import schemas
 from estate_audit.functions.keys import has_text, normalize_key, present
@@ -185,8 +185,15 @@ def usable_dbids(clean: DataFrame) -> DataFrame:
 
 
 def chosen_dbids(clean: DataFrame) -> DataFrame:
-    """The chosen id per database key: the smallest usable id in string order."""
-    return usable_dbids(clean).groupBy(*KEYS).agg(F.min("dbid").alias("dbid"))
+    """The chosen id per database key: the smallest usable id in string order.
+
+    Evidence is reduced by a hash distinct first; the smallest id is then picked per
+    key with a window group limit over the distinct ids, so no sort runs over the
+    evidence rows themselves.
+    """
+    ids = usable_dbids(clean)
+    first = Window.partitionBy(*KEYS).orderBy("dbid")
+    return ids.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
 def conflicting_dbids(clean: DataFrame) -> DataFrame:
