@@ -34,6 +34,8 @@ class Estate:
         self._host_source = host_source
         self._root = root
         self._looked_up: set[str] = set(self.exports)
+        self._persisted = False
+        self._persisted_vms = False
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, options: Sequence[str] | None = None) -> "Estate":
@@ -100,8 +102,6 @@ class Estate:
             self._options = ev.option_names(self.evidence, self.key_facts if self._persisted else None)
         return self._options
 
-    _persisted = False
-
     def persist_facts(self) -> "Estate":
         """Keeps the per-key usage aggregate (the input of every roll-up) after its first use."""
         self.key_facts = self.key_facts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,9 +116,8 @@ class Estate:
         self._persisted_vms = True
         return self
 
-    _persisted_vms = False
-
-    def unpersist_facts(self) -> None:
+    def unpersist(self) -> None:
+        """Releases whatever ``persist_facts`` and ``persist_vm_report`` kept."""
         if self._persisted:
             self.key_facts.unpersist()
         if self._persisted_vms:
