@@ -306,3 +306,17 @@ def test_json_export_with_nested_blob_objects(spark, tmp_path):
     got = {r.device_name: r for r in vms.vm_blob_fields(df).collect()}
     assert (got["vm-1"].cpu_speed, got["vm-1"].siblings, got["vm-1"].lscpu_total_threads) == ("2100 MHz", 4, 8)
     assert (got["vm-2"].siblings, got["vm-2"].hyper_threading, got["vm-2"].lscpu_total_threads) == (2, None, 0)
+
+
+def test_unreadable_parquet_host_export_falls_back(spark, tmp_path, data_root):
+    import shutil
+
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("option_evidence", "installed_databases", "virtual_devices", "host_declarations"):
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    # A made-up broken export: the first bytes of a real file, cut off before its footer.
+    with open(os.path.join(src, "physical_hosts.parquet"), "rb") as f:
+        (tmp_path / "physical_hosts.parquet").write_bytes(f.read(500))
+    e = Estate.from_path(spark, str(tmp_path))
+    assert e.host_source == "fallback"
+    assert e.hosts_report_auto.count() == e.declared_hosts_report.count() > 0
