@@ -11,7 +11,7 @@ from estate_audit import schemas
 from estate_audit.functions.blobs import blob_value, parse_raw_data
 from estate_audit.functions.keys import present
 from estate_audit.functions.numbers import fill_from_blob
-from estate_audit.operators.columns import fill_blanks, select_names
+from estate_audit.operators.columns import fill_blanks, qcol, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, max_rank
 from estate_audit.plans.databases import database_devices
 from estate_audit.plans import sql_text

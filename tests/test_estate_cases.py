@@ -320,3 +320,16 @@ def test_unreadable_parquet_host_export_falls_back(spark, tmp_path, data_root):
     e = Estate.from_path(spark, str(tmp_path))
     assert e.host_source == "fallback"
     assert e.hosts_report_auto.count() == e.declared_hosts_report.count() > 0
+
+
+def test_existing_blob_field_columns_are_filled_by_the_rules(spark):
+    from pyspark.sql import functions as F
+
+    rows = [dict(device_name="a", raw_data='{"cpu_threads": 8, "cpu_speed": "2 GHz"}'),
+            dict(device_name="b", raw_data='{"cpu_threads": 8}')]
+    df = frame(spark, schemas.VIRTUAL_DEVICES, rows).withColumns({
+        "cpu_threads": F.when(F.col("device_name") == "a", F.lit(0)).otherwise(F.lit(4)).cast("long"),
+        "cpu_speed": F.lit("").cast("string"),
+    })
+    got = {r.device_name: (r.cpu_threads, r.cpu_speed) for r in vms.vm_blob_fields(df).collect()}
+    assert got == {"a": (8, "2 GHz"), "b": (4, "")}
