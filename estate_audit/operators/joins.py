@@ -1,0 +1,40 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+HOT_KEY_ROWS = 1_000_000
+SPREAD_BUCKETS = 64
+
+
+def spread_hot_keys_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
+                         spread: Column | None = None, hot_rows: int = HOT_KEY_ROWS,
+                         buckets: int = SPREAD_BUCKETS) -> DataFrame:
+    """Joins ``big`` to ``small`` on ``keys`` with hot keys split over ``buckets`` tasks.
+
+    Keys holding more than ``hot_rows`` rows of ``big`` are hot: their ``big`` rows are
+    spread by ``spread`` (a hash of other columns, by default all of them) and their
+    ``small`` rows are copied to every bucket, so each ``big`` row still meets every
+    matching ``small`` row exactly once. Other keys join as usual. The hot-key list has
+    at most rows(big) / hot_rows entries, which bounds its broadcast. ``small`` should
+    hold few rows per key. Null keys never match, as in an ordinary equi-join.
+    """
+    keys = list(keys)
+    if how not in ("left", "inner", "left_anti", "left_semi"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = (
+        big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_rows).select(*keys, F.lit(True).alias("_hot"))
+    )
+    hot = F.broadcast(hot)
+    others = [c for c in big.columns if c not in keys]
+    spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in others or keys])
+    salted_big = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
+    salted_small = small.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

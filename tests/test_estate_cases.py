@@ -333,3 +333,13 @@ def test_existing_blob_field_columns_are_filled_by_the_rules(spark):
     })
     got = {r.device_name: (r.cpu_threads, r.cpu_speed) for r in vms.vm_blob_fields(df).collect()}
     assert got == {"a": (8, "2 GHz"), "b": (4, "")}
+
+
+def test_placement_is_the_same_when_every_device_counts_as_hot(spark, data_root):
+    from estate_audit.plans import quality
+
+    e = Estate.from_path(spark, os.path.join(data_root, "sf0.01"))
+    args = (e.installed, e.table("virtual_devices"), e.host_specs, e.table("virtualization_clusters"))
+    normal = quality.estate_placement(*args).collect()
+    spread = quality.estate_placement(*args, hot_rows=1).collect()
+    assert sorted(normal, key=repr) == sorted(spread, key=repr)
