@@ -10,10 +10,15 @@ from estate_audit.operators.joins import HOT_KEY_ROWS, spread_hot_keys_join
 from estate_audit.operators.rows import drop_order
 
 
-def databases_without_vm(installed: DataFrame, vms: DataFrame) -> DataFrame:
-    """Distinct raw database pairs whose device is not in the VM inventory by exact name."""
+def databases_without_vm(installed: DataFrame, vms: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Distinct raw database pairs whose device is not in the VM inventory by exact name.
+
+    Devices holding very many databases are spread over several tasks by database name.
+    """
     names = vms.where(F.col("device_name").isNotNull()).select("device_name").distinct()
-    return installed.select("device_name", "database_name").distinct().join(names, "device_name", "left_anti")
+    pairs = installed.select("device_name", "database_name").distinct()
+    return spread_hot_keys_join(pairs, names, ["device_name"], "left_anti",
+                                spread=F.xxhash64("database_name"), hot_rows=hot_rows)
 
 
 DATABASES_WITHOUT_VM_SQL = """
