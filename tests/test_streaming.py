@@ -93,3 +93,34 @@ def test_upsert_keeps_highest_and_flags_changes(spark, data_root, tmp_path):
     assert again.where("changed").count() == 0
     assert rows(again, cols) == want
     assert rows(read_usage_facts_table(spark, table), cols) == want
+
+
+def test_json_exports_stream_and_read_like_parquet(spark, tmp_path):
+    import json
+
+    from estate_audit import schemas
+    from estate_audit.sources.exports import read_export
+    from estate_audit.streaming import evidence_stream
+
+    # Made-up evidence rows; counts arrive quoted, one cell holds the "nan" placeholder.
+    rows = [
+        {"device_name": "vm-1", "database_name": "db", "option_name": "Opt", "result": "USED",
+         "detected_usages": "3", "dbid": "nan"},
+        {"device_name": "vm-2", "database_name": "db", "option_name": "Opt", "result": "verify",
+         "total_samples": 7},
+    ]
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for i, row in enumerate(rows):
+        (incoming / f"export-{i}.json").write_text(json.dumps([row]))
+    (tmp_path / "evidence.jsonl").write_text("\n".join(json.dumps(r) for r in rows))
+
+    lines = read_export(spark, str(tmp_path / "evidence.jsonl"), schemas.EVIDENCE)
+    assert sorted((r.device_name, r.detected_usages, r.total_samples) for r in lines.collect()) == [
+        ("vm-1", 3, None), ("vm-2", None, 7)]
+
+    query = (evidence_stream(spark, str(incoming), fmt="json", max_files_per_trigger=1).writeStream
+             .format("memory").queryName("json_evidence").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.sql("SELECT device_name, dbid, detected_usages FROM json_evidence").collect()
+    assert sorted((r.device_name, r.dbid, r.detected_usages) for r in got) == [("vm-1", None, 3), ("vm-2", None, None)]
