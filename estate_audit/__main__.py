@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--ordered", action="store_true", help="write reports in report row order")
     one = sub.add_parser("query", help="write one query's result")
-    one.add_argument("name", choices=query_names())
+    one.add_argument("name", metavar="NAME", choices=query_names(),
+                     help="one of: " + ", ".join(query_names()))
     one.add_argument("--exports", required=True)
     one.add_argument("--out", required=True)
     one.add_argument("--format", choices=("parquet", "csv"), default="parquet")
