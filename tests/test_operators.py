@@ -122,3 +122,17 @@ def test_spread_hot_keys_join_equals_a_plain_join(spark, how):
     cols = plain.columns
     assert sorted((tuple(r) for r in spread.select(*cols).collect()), key=repr) == sorted(
         (tuple(r) for r in plain.collect()), key=repr)
+
+
+def test_run_with_one_taken_report_writes_nothing(spark, tmp_path):
+    import os
+
+    from estate_audit.sources.sinks import RunExists, run_path, write_run
+
+    root = str(tmp_path / "runs")
+    spark.range(1).write.parquet(run_path(root, "hosts", "20270104_000000"))
+    with pytest.raises(RunExists):
+        write_run(spark, {"evidence": spark.range(2), "hosts": spark.range(3)}, root, "20270104_000000")
+    assert not os.path.exists(run_path(root, "evidence", "20270104_000000"))
+    with pytest.raises(ValueError):
+        write_run(spark, {"evidence": spark.range(2)}, root, "2027-01-04")
