@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_audit.llm import packing, pieces, secret_scan
+from estate_audit.llm import language_id, packing, pieces, secret_scan, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,23 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(known), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def documents_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from three of four folds."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    profiles = language_id.fit_languages(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), profiles).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def documents_by_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of all documents, learned from the labels of four of five folds."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 5) == 0
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
