@@ -10,7 +10,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_audit.llm import language_id, packing, pieces, secret_scan, simhash, toxicity
+from estate_audit.llm import (
+    language_id,
+    packing,
+    pieces,
+    quality_rules,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_rules,
+)
+from estate_audit.llm.sampling import sampled
+
+URL_RULES = """
+SELECT * FROM VALUES
+    ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules (host, path, verdict)
+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +111,31 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.duplicate_groups(table(spark, folder, "documents"), shingle=4, distance=4)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL of every page, judged by a small set of block and allow rules."""
+    return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), spark.sql(URL_RULES)).drop("url")
+
+
+def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with quality measures, and whether the rules keep them.
+
+    Short texts and texts that repeat themselves fail outright. Other cut-offs come from up
+    to about 5,000 documents of each language that are labelled as good.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    holdout = sampled(docs.join(good, "doc_id"), F.col("lang"), "doc_id", rows=5000)
+    cutoffs = quality_rules.fit_cutoffs(quality_rules.measured(holdout), "lang")
+    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return quality_rules.measured(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & quality_rules.passes(F.col("lang"), cutoffs)).alias("kept"),
+    )

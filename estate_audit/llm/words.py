@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_audit.llm.sampling import sampled
+
 CACHED_WORDS = 400_000
 
 
@@ -41,16 +43,8 @@ def letters_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def labelled_sample(docs: DataFrame, label: Column, key: str, text: str, rows: int, longest: int = 20_000) -> list:
     """About `rows` texts of each label, as rows of text and label, for fitting a model.
 
-    Rows are chosen by a hash of their key, so the sample is the same at every run. Texts
-    of more than `longest` characters and rows without a label are left out.
+    Texts of more than `longest` characters and rows without a label are left out.
     """
-    labelled = docs.select(F.col(key), F.col(text).alias("text"), label.alias("label")).where(
-        F.col("label").isNotNull() & F.col("text").isNotNull()
-    )
-    counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
-    if not counts:
-        return []
-    share = F.create_map(*(F.lit(x) for value, n in counts.items() for x in (value, min(1.0, rows / n))))
-    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.where((F.length("text") <= longest) & (place < share[F.col("label")]))
+    labelled = docs.select(F.col(key), F.col(text).alias("text"), label.alias("label")).where("text IS NOT NULL")
+    chosen = sampled(labelled, F.col("label"), key, rows).where(F.length("text") <= longest)
     return sorted(chosen.select("text", "label").collect())
