@@ -19,6 +19,7 @@ from estate_audit.llm import (
     simhash,
     toxicity,
     url_rules,
+    vectors,
 )
 from estate_audit.llm.sampling import sampled
 
@@ -139,3 +140,9 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & quality_rules.passes(F.col("lang"), cutoffs)).alias("kept"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings with equal labels, and the vector that each group keeps."""
+    groups = vectors.duplicate_vectors(table(spark, folder, "embeddings"), similarity=0.93)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
