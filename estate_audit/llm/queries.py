@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from estate_audit.llm import (
     language_id,
+    language_model,
     packing,
     pieces,
     quality_rules,
@@ -146,3 +147,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings with equal labels, and the vector that each group keeps."""
     groups = vectors.duplicate_vectors(table(spark, folder, "embeddings"), similarity=0.93)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of all documents under a model of six of seven folds."""
+    scores = language_model.score_texts(table(spark, folder, "documents"), training=fold("doc_id", 7) != 2)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
