@@ -44,13 +44,16 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Sequences of up to 1,024 tokens, with a checksum of each piece's ids; id 0 ends a document."""
+    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of up to 1,024 tokens, balanced by attention cost."""
-    pieces = packing.pack_documents(
-        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0
-    )
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    return packed(table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
