@@ -105,8 +105,7 @@ def documents_by_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of all documents, learned from the labels of four of five folds."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -131,7 +130,8 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    holdout = sampled(docs.join(good, "doc_id"), F.col("lang"), "doc_id", rows=5000)
+    chosen = sampled(docs.select("doc_id", "lang").join(good, "doc_id"), F.col("lang"), "doc_id", rows=5000)
+    holdout = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id")
     cutoffs = quality_rules.fit_cutoffs(quality_rules.measured(holdout), "lang")
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     return quality_rules.measured(docs).select(

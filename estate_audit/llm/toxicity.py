@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from estate_audit.llm.words import WordScores, labelled_sample, letters_of
+from estate_audit.llm.sampling import sampled
+from estate_audit.llm.words import WordScores, letters_of
 
 BUCKETS = 1 << 17
 NGRAMS = (3, 4, 5, 6)
@@ -48,8 +49,8 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             if 0 < at < size - 1:
                 inside |= space[at : at + places]
         start = np.flatnonzero(~inside)
-        buckets.append((mixed[start] % np.uint64(BUCKETS)).astype(np.int64))
-        owners.append(word[start + 1])
+        buckets.append((mixed[start] % np.uint64(BUCKETS)).astype(np.int32))
+        owners.append(word[start + 1].astype(np.int32))
     return np.concatenate(buckets or [np.zeros(0, int)]), np.concatenate(owners or [np.zeros(0, int)])
 
 
@@ -154,12 +155,19 @@ class Trainer:
         return model
 
 
-def fit_toxicity(docs: DataFrame, toxic: str = "toxic", key: str = "doc_id", text: str = "text", rows: int = 2500) -> ToxicityModel:
-    """A model from about `rows` toxic and as many other documents.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, toxic: str = "toxic", key: str = "doc_id", text: str = "text", rows: int = 2500, longest: int = 20_000
+) -> ToxicityModel:
+    """A model from about `rows` toxic and as many other documents, joined to `labels` by key.
 
-    Rows with a null text or label teach nothing. Without any labels all texts score 0.5.
+    Rows with a null text or label, and texts of more than `longest` characters, teach
+    nothing. Without any labels all texts score 0.5. The labels are sampled before the
+    join, so few rows are sent to the tasks that read the documents.
     """
-    sample = labelled_sample(docs, (F.col(toxic) > 0).cast("int"), key, text, rows)
+    label = (F.col(toxic) > 0).cast("int")
+    chosen = sampled(labels.select(key, label.alias("label")), F.col("label"), key, rows)
+    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
+    sample = sorted(texts.where(F.length("text") <= longest).select("text", "label").collect())
     if not sample:
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
     return Trainer([row.text for row in sample]).fit([row.label for row in sample])
