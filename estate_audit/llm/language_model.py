@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,20 @@ from pyspark.sql import functions as F
 from estate_audit.llm.storage import saved
 
 #: Bytes of text that a task condenses into one block.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 CONCENTRATION = 1.0
 TABLES, MASS = -1, -2  # keys of two sums beside those of the letter contexts
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit integers compressed by their lower, middle and upper bytes."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0]
+
+
 def condensed(key_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of documents: distinct words with counts in training texts, and all tokens by number.
@@ -50,7 +60,7 @@ def condensed(key_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 "ends": pa.array([np.cumsum([len(t) for t in tokens])], pa.list_(pa.int64())),
                 "words": pa.array([list(words)], pa.list_(pa.binary())),
                 "counts": pa.array([counts], pa.list_(pa.int64())),
-                "tokens": pa.array([np.concatenate(tokens)], pa.list_(pa.int32())),
+                "tokens": pa.array([squeezed(np.concatenate(tokens))]),
             }
             return pa.RecordBatch.from_pydict(values)
 
@@ -227,7 +237,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         rows.mapInArrow(
             condensed(arrow_key),
             f"block bigint, ids array<{key_type}>, training array<boolean>, ends array<bigint>, "
-            "words array<binary>, counts array<bigint>, tokens array<int>",
+            "words array<binary>, counts array<bigint>, tokens binary",
         ),
         "text-blocks",
     )
@@ -252,12 +262,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     unknown, tokens, room = np.log10(model.unknown()), model.tokens, model.tokens + model.words + 1
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = {name: block[name].combine_chunks().flatten() for name in ("ids", "training", "ends", "tokens")}
+        texts = {name: block[name].combine_chunks().flatten() for name in ("ids", "training", "ends")}
         places = answers["place"].to_numpy()
         size = len(block["words"].combine_chunks().flatten())
         counts, scores = np.zeros(size), np.full(size, unknown)
         counts[places], scores[places] = answers["count"].to_numpy(), answers["score"].to_numpy()
-        ends, numbers = texts["ends"].to_numpy(), texts["tokens"].to_numpy()
+        ends, numbers = texts["ends"].to_numpy(), unsqueezed(block["tokens"][0].as_py())
         starts = np.concatenate([[0], ends[:-1]])
         return pa.table(
             {
