@@ -22,8 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely harmless than toxic, as the labelled ones teach."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"))
     return docs.withColumn("_score", toxicity.toxicity(F.col("text"), model)).where("_score < 0.5").drop("_score")
 
 
