@@ -59,7 +59,7 @@ class LanguageProfiles:
         for run in map(int, values):
             if run not in self.known:
                 self.known[run] = self.prototypes @ bound(run >> 42, run >> 21 & mask, run & mask)
-        return np.array([self.known[int(run)] for run in values]).reshape(-1, len(self.languages))[place]
+        return np.array([self.known[int(run)] for run in values]).reshape(len(values), len(self.languages))[place]
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """For each word its letters, and the sum of products with each prototype."""

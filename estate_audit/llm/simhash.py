@@ -9,7 +9,7 @@ with what it finds.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -71,22 +71,31 @@ def segment_plan(distance: int, segments: int) -> list[tuple[int, int, int]]:
     return [(a, b - a, radius) for a, b, radius in zip(bounds, bounds[1:], radii) if radius >= 0]
 
 
+def places(values: Column, segment: int) -> Column:
+    """Places of a segment's values in the index."""
+    return F.transform(values, lambda value: F.struct(F.lit(segment).alias("segment"), value.alias("part")))
+
+
+def ball(part: Column, width: int, radius: int) -> Column:
+    """All values of a segment that differ from its own in at most `radius` bits."""
+    flips = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(width), size)]
+    return F.transform(F.array(*map(F.lit, flips)), lambda flip: part.bitwiseXOR(flip.cast("long")))
+
+
 def close_links(fingerprints: DataFrame, distance: int, segments: int) -> DataFrame:
     """Links between fingerprints of different `component`, all those within the distance."""
     value, component = F.col("fingerprint"), F.col("component")
     kept, asked = [], []
     for number, (first, width, radius) in enumerate(segment_plan(distance, segments)):
         part = F.shiftrightunsigned(value, first).bitwiseAND((1 << width) - 1)
-        flips = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(width), size)]
-        kept.append(F.struct(F.lit(number).alias("segment"), part.alias("part")))
-        near = F.transform(F.array(*map(F.lit, flips)), lambda flip, part=part: part.bitwiseXOR(flip.cast("long")))
-        asked.append(F.transform(near, lambda part, number=number: F.struct(F.lit(number).alias("segment"), part.alias("part"))))
-    stored = fingerprints.select(value.alias("a"), component.alias("of_a"), F.inline(F.array(*kept)))
-    wanted = fingerprints.select(value.alias("b"), component.alias("of_b"), F.inline(reduce(F.concat, asked)))
+        kept.append(places(F.array(part), number))
+        asked.append(places(ball(part, width, radius), number))
+    stored = fingerprints.select(value.alias("a"), component.alias("of_a"), F.inline(F.concat(*kept)))
+    wanted = fingerprints.select(value.alias("b"), component.alias("of_b"), F.inline(F.concat(*asked)))
     near = (F.col("a") > F.col("b")) & (F.col("of_a") != F.col("of_b"))
     near &= F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     on = (stored["segment"] == wanted["segment"]) & (stored["part"] == wanted["part"])
-    return stored.join(wanted, on & near).select("a", "b")
+    return stored.join(wanted, on & near).select("a", "b").distinct()
 
 
 def links_to_leaders(fingerprints: DataFrame, distance: int, segments: int) -> DataFrame:
