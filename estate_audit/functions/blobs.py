@@ -58,7 +58,8 @@ literal_to_json_text, literal_dict_to_json = _make_literal_udf()
 
 
 def looks_like_dict(col: Column | str) -> Column:
-    return F.ltrim(_c(col)).startswith("{")
+    """True if the first character after white space opens a dict."""
+    return F.rlike(_c(col), F.lit(r"^\s*\{"))
 
 
 def strict_json_object(col: Column | str) -> Column:

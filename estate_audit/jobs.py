@@ -110,7 +110,7 @@ def database_option_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
 def database_option_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Symbol matrix with one column per option, one row per normalized database key."""
     e = _estate(spark, source_dir)
-    return db.database_option_matrix(e.facts, e.options)
+    return db.database_option_matrix(e.facts, ev.option_names(e.evidence, e.facts))
 
 
 def database_dbid_choice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,8 +273,11 @@ def cluster_option_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clusters report: exported clusters with settings, size and symbols."""
-    return _estate(spark, source_dir).clusters_report
+    """Clusters report: exported clusters with settings, size and symbols.
+
+    Hosts come from the host export, else from the declarations.
+    """
+    return _estate(spark, source_dir).clusters_report_for_hosts()
 
 
 # Blobs and data quality ---------------------------------------------------------------

@@ -19,10 +19,13 @@ def blob_rows(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def raw_data_key_values(blobs: DataFrame) -> DataFrame:
-    """One row per top-level key of each parsed blob; unparseable blobs give none."""
-    return (
-        blobs.select("source", "device_name", F.explode(parse_raw_data("raw_data")).alias("key", "value"))
-    )
+    """One row per top-level key of each parsed blob; unparseable blobs give none.
+
+    A key that a blob repeats gives one row, with its first value.
+    """
+    parsed = blobs.select("source", "device_name", parse_raw_data("raw_data").alias("parsed"))
+    keys = parsed.select("*", F.explode(F.array_distinct(F.map_keys("parsed"))).alias("key"))
+    return keys.select("source", "device_name", "key", F.try_element_at("parsed", F.col("key")).alias("value"))
 
 
 def literal_blob_recovery(blobs: DataFrame) -> DataFrame:

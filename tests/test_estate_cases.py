@@ -343,3 +343,21 @@ def test_placement_is_the_same_when_every_device_counts_as_hot(spark, data_root)
     normal = quality.estate_placement(*args).collect()
     spread = quality.estate_placement(*args, hot_rows=1).collect()
     assert sorted(normal, key=repr) == sorted(spread, key=repr)
+
+
+def test_literals_after_white_space_are_recovered(spark):
+    from estate_audit.plans.blobs import literal_blob_recovery
+
+    blobs = spark.createDataFrame(
+        [("vms", "a", "\t{'x': None}"), ("vms", "b", "\n{'x': True}"), ("vms", "c", "[{'x': 1}]")],
+        "source string, device_name string, raw_data string",
+    )
+    assert {r.device_name for r in literal_blob_recovery(blobs).collect()} == {"a", "b"}
+
+
+def test_repeated_blob_keys_give_one_row(spark):
+    from estate_audit.plans.blobs import raw_data_key_values
+
+    blobs = spark.createDataFrame([("vms", "a", '{"x": 1, "x": 2, "y": null}')], "source string, device_name string, raw_data string")
+    assert {(r.key, r.value) for r in raw_data_key_values(blobs).collect()} in ({("x", "1"), ("y", None)}, {("x", "2"), ("y", None)})
+    assert raw_data_key_values(blobs).count() == 2
