@@ -62,9 +62,19 @@ def looks_like_dict(col: Column | str) -> Column:
     return F.rlike(_c(col), F.lit(r"^\s*\{"))
 
 
+def json_object(text: Column, options: dict[str, str] | None = None) -> Column:
+    """The text as a map when it is one JSON object and nothing else, else null.
+
+    The reader ignores what follows an object, so the text is read as the first of two
+    list items: with anything else after the object, the list is broken or has another length.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), T.ArrayType(BLOB_MAP), options or {})
+    return F.when(F.size(listed) == 2, F.get(listed, F.lit(0)))
+
+
 def strict_json_object(col: Column | str) -> Column:
     """The blob as a map when it is a valid JSON object, else null."""
-    return F.from_json(_c(col), BLOB_MAP, STRICT_JSON)
+    return json_object(_c(col), STRICT_JSON)
 
 
 def recovered_literal_json(col: Column | str) -> Column:
@@ -77,7 +87,7 @@ def recovered_literal_json(col: Column | str) -> Column:
 def parse_raw_data(col: Column | str) -> Column:
     """Parses a blob to ``map<string,string>``; unparseable input gives null (no keys)."""
     c = _c(col)
-    lenient = F.from_json(c, BLOB_MAP)
+    lenient = json_object(c)
     candidate = F.when(lenient.isNull() & looks_like_dict(c), c)
     return F.coalesce(lenient, F.from_json(literal_dict_to_json(candidate), BLOB_MAP))
 

@@ -20,6 +20,7 @@ from estate_audit.plans import blobs as bl
 from estate_audit.plans import clusters as cl
 from estate_audit.plans import databases as db
 from estate_audit.plans import evidence as ev
+from estate_audit.plans import findings as fi
 from estate_audit.plans import hosts as ho
 from estate_audit.plans import quality as qa
 from estate_audit.plans import vms as vm
@@ -33,10 +34,14 @@ def _estate(spark: SparkSession, source_dir: str) -> Estate:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own output, under the session's checkpoint folder.
+    """A fresh folder for a job's own output, under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-    The checkpoint folder comes from the session (``spark.checkpoint.dir``). Only a
-    local session without one gets a temporary folder of its own.
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without one gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
@@ -49,7 +54,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = sc.getCheckpointDir()
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
 
 
 # Evidence -----------------------------------------------------------------------------
@@ -185,7 +190,7 @@ def all_vms_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmapped_vms(spark: SparkSession, source_dir: str) -> DataFrame:
     """VMs of the Virtual Devices report that name no host."""
-    return vm.unmapped_vms(_estate(spark, source_dir).vm_report)
+    return vm.unmapped_vms(_estate(spark, source_dir).listed_vms)
 
 
 # Hosts --------------------------------------------------------------------------------
@@ -207,13 +212,13 @@ def host_option_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_thread_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per host, the summed thread counts of its database VMs."""
-    return ho.host_thread_sums(_estate(spark, source_dir).vm_report)
+    return ho.host_thread_sums(_estate(spark, source_dir).listed_vms)
 
 
 def host_core_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per host of the Hosts report, its own core factor or else its VMs' largest."""
     e = _estate(spark, source_dir)
-    return ho.host_core_factor(e.vm_report, e.host_specs)
+    return ho.host_core_factor(e.listed_vms, e.host_specs)
 
 
 def hosts_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,7 +257,7 @@ def declared_hosts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def declared_unmapped_vms(spark: SparkSession, source_dir: str) -> DataFrame:
     """VMs with neither a declared host nor one of their own."""
     e = _estate(spark, source_dir)
-    return ho.declared_unmapped_vms(e.vm_report, e.table("host_declarations"))
+    return ho.declared_unmapped_vms(e.listed_vms, e.table("host_declarations"))
 
 
 def hosts_report_auto_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,7 +318,7 @@ def vms_on_unknown_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
 def hosts_outside_cluster_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hosts of the Hosts report whose cluster is not in the cluster export."""
     e = _estate(spark, source_dir)
-    return qa.hosts_outside_cluster_export(e.hosts_report, e.table("virtualization_clusters"))
+    return qa.hosts_outside_cluster_export(ho.host_clusters(e.listed_vms, e.host_specs), e.table("virtualization_clusters"))
 
 
 def duplicate_host_specs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,10 +341,45 @@ def estate_placement(spark: SparkSession, source_dir: str) -> DataFrame:
 def option_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Databases, VMs, hosts and clusters per option and symbol."""
     e = _estate(spark, source_dir)
-    return qa.option_usage_counts(e.db_symbols, e.vm_facts, e.vm_report, e.host_facts, e.cluster_facts,
+    return qa.option_usage_counts(e.db_symbols, e.vm_facts, e.listed_vms, e.host_facts, e.cluster_facts,
                                   e.cluster_specs)
 
 
+# Findings -----------------------------------------------------------------------------
+
+def declared_vs_inventory_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Database VMs whose declared host differs from the host in the VM inventory."""
+    e = _estate(spark, source_dir)
+    return fi.declared_vs_inventory_hosts(vm.database_vms(e.table("virtual_devices"), e.installed),
+                                          read_table(spark, source_dir, "host_declarations"))
+
+
+def evidence_sample_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest sample day of each installed database, and how far it lies behind the newest."""
+    e = _estate(spark, source_dir)
+    return fi.evidence_sample_freshness(e.installed, e.evidence)
+
+
+def broken_name_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that miss their inventory only by case or white space, with the right name."""
+    names = ("installed_databases", "virtual_devices", "physical_hosts", "virtualization_clusters", "host_declarations")
+    return fi.broken_name_links(*(read_table(spark, source_dir, name) for name in names))
+
+
+def host_usage_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The databases, evidence rows and features behind each symbol of the Hosts report."""
+    e = _estate(spark, source_dir)
+    return fi.host_usage_trail(e.evidence, e.db_symbols, ho.inventory_placement(e.listed_vms), e.host_facts)
+
+
+def option_hardware_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hosts and clusters per option and symbol, with the size of that hardware."""
+    e = _estate(spark, source_dir)
+    hosts = ho.hosts_report(e.listed_vms, e.host_specs, e.vm_facts, [])
+    return fi.option_hardware_exposure(hosts, e.host_facts, cl.clusters_report(e.cluster_specs, e.cluster_facts, []),
+                                       e.cluster_facts)
+
+
 # Streams, upserts and runs ------------------------------------------------------------
 
 def evidence_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,6 +418,9 @@ def usage_facts_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_rollup_run(spark: SparkSession, source_dir: str, run_ts: str | None = None,
                      fmt: str = "parquet") -> DataFrame:
-    """Builds and writes all reports under a run stamp; returns one row per dataset."""
+    """Builds and writes all reports under a run stamp; returns one row per dataset.
+
+    All runs of a session share one folder, so a stamp that already has output is refused.
+    """
     stamp = run_ts or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
-    return run_audit(spark, _estate(spark, source_dir), work_dir(spark, "audit-runs"), stamp, fmt)
+    return run_audit(spark, _estate(spark, source_dir), f"{checkpoint_dir(spark)}/audit-runs", stamp, fmt)

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_audit import schemas
-from estate_audit.operators.columns import empty_report
+from estate_audit.operators.columns import empty_report, fill_blanks
 from estate_audit.plans import clusters as cl
 from estate_audit.plans import databases as db
 from estate_audit.plans import evidence as ev
@@ -162,6 +162,16 @@ class Estate:
         return vm.virtual_devices_report(self.vm_rows, db.database_devices(self.installed), self.vm_facts,
                                          self.options)
 
+    @property
+    def listed_vms(self) -> DataFrame:
+        """The rows of the Virtual Devices report for plans that need no option columns.
+
+        Unless the report is persisted anyway, they are built without evidence.
+        """
+        if self._persisted_vms:
+            return self.vm_report
+        return fill_blanks(vm.hosting_databases(self.vm_rows, db.database_devices(self.installed)))
+
     # Hosts ------------------------------------------------------------------------
 
     @property
@@ -184,7 +194,7 @@ class Estate:
 
     @cached_property
     def host_facts(self) -> DataFrame:
-        return ho.host_option_rollup(self.vm_facts, ho.inventory_placement(self.vm_report))
+        return ho.host_option_rollup(self.vm_facts, ho.inventory_placement(self.listed_vms))
 
     @cached_property
     def hosts_report(self) -> DataFrame:
@@ -197,7 +207,7 @@ class Estate:
 
     @cached_property
     def declared_host_facts(self) -> DataFrame:
-        return ho.declared_host_option_rollup(self.vm_report, self.table("host_declarations"), self.vm_facts)
+        return ho.declared_host_option_rollup(self.listed_vms, self.table("host_declarations"), self.vm_facts)
 
     @cached_property
     def hosts_report_auto(self) -> DataFrame:
@@ -211,8 +221,8 @@ class Estate:
     @property
     def unmapped(self) -> DataFrame:
         if self.host_source == "fallback":
-            return ho.declared_unmapped_vms(self.vm_report, self.table("host_declarations"))
-        return vm.unmapped_vms(self.vm_report)
+            return ho.declared_unmapped_vms(self.listed_vms, self.table("host_declarations"))
+        return vm.unmapped_vms(self.listed_vms)
 
     # Clusters ---------------------------------------------------------------------
 

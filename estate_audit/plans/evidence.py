@@ -206,28 +206,32 @@ def conflicting_dbids(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_option_device_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices with any usage, per option (HyperLogLog++ sketch).
+def approx_option_device_counts(clean: DataFrame, size_bits: int = 14) -> DataFrame:
+    """Estimated distinct devices with any usage, per option (HyperLogLog sketch).
 
-    The relative standard deviation defaults to 1%, so estimates stay well inside
-    a 5% error bound; options without usage give 0.
+    A sketch of 2^14 registers has a standard error under 1%, and small sets are kept
+    nearly exact, so estimates stay inside a 5% error bound. Options without usage give 0.
     """
     options = keyed_where_present(clean, "opt_key").select(F.col("opt_key").alias("option")).distinct()
     used = (
         keyed_where_present(clean, "opt_key", "device_key").where(F.col("rank") >= 1)
         .groupBy(F.col("opt_key").alias("option"))
-        .agg(F.approx_count_distinct("device_key", rsd).alias("_n"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_key", size_bits)).alias("_n"))
     )
     return options.join(used, "option", "left").select(
         "option", F.coalesce("_n", F.lit(0)).cast("double").alias("devices_estimate"))
 
 
 def evidence_orphans(clean: DataFrame, installed: DataFrame) -> DataFrame:
-    """Evidence rows that match no installed database on normalized keys."""
+    """Evidence rows that match no installed database on normalized keys.
+
+    Installed keys are joined as they are, repeats included: an aggregate below the join
+    would keep Spark from splitting a database that holds much of the evidence.
+    """
     db_keys = (
         installed.select(normalize_key("device_name").alias("device_key"),
                          normalize_key("database_name").alias("db_key"))
-        .where(present("device_key") & present("db_key")).distinct()
+        .where(present("device_key") & present("db_key"))
     )
     return (
         with_keys(clean).join(db_keys, list(KEYS), "left_anti")

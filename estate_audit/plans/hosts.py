@@ -129,6 +129,12 @@ def hosts_report(vm_report: DataFrame, specs: DataFrame, vm_facts: DataFrame, op
     return _layout(hosts, facts, options, has_sizing)
 
 
+def host_clusters(vm_report: DataFrame, specs: DataFrame) -> DataFrame:
+    """The Hosts report's hosts that have a spec, with the cluster it names."""
+    hosts = vm_report.where(present("physical_device")).select("physical_device").distinct()
+    return hosts.join(specs.select("physical_device", "cluster_name"), "physical_device")
+
+
 def host_thread_sums(vm_report: DataFrame) -> DataFrame:
     return host_vm_sizing(vm_report.where(present("physical_device"))).select("physical_device", "lscpu_total_threads")
 

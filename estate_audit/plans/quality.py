@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, functions as F
 
 from estate_audit.functions.keys import present
 from estate_audit.operators.columns import select_names
-from estate_audit.operators.joins import HOT_KEY_ROWS, spread_hot_keys_join
 from estate_audit.operators.rows import drop_order
 
 
-def databases_without_vm(installed: DataFrame, vms: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def databases_without_vm(installed: DataFrame, vms: DataFrame) -> DataFrame:
     """Distinct raw database pairs whose device is not in the VM inventory by exact name.
 
-    Devices holding very many databases are spread over several tasks by database name.
+    VM names are joined as they are, repeats included: Spark can then split the join of a
+    device that holds very many databases, which an aggregate below the join prevents.
     """
-    names = vms.where(F.col("device_name").isNotNull()).select("device_name").distinct()
+    names = vms.where(F.col("device_name").isNotNull()).select("device_name")
     pairs = installed.select("device_name", "database_name").distinct()
-    return spread_hot_keys_join(pairs, names, ["device_name"], "left_anti",
-                                spread=F.xxhash64("database_name"), hot_rows=hot_rows)
+    return pairs.join(names, "device_name", "left_anti")
 
 
 DATABASES_WITHOUT_VM_SQL = """
@@ -92,23 +91,20 @@ GROUP BY virtual_device HAVING count(*) >= 2
 """
 
 
-def estate_placement(installed: DataFrame, vms: DataFrame, specs: DataFrame, clusters: DataFrame,
-                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def estate_placement(installed: DataFrame, vms: DataFrame, specs: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each installed database with its device's inventory hosts and their clusters.
 
-    A device can hold a large share of all databases (a consolidation VM), so the
-    join of databases to their device's hosts spreads such devices' databases over
-    several tasks by database name.
+    A device can hold a large share of all databases (a consolidation VM). Both sides of
+    the join to its hosts are distinct by more than the device name, so they are shuffled
+    for the join alone and Spark can split such a device's rows.
     """
     pairs = installed.select("device_name", "database_name").distinct()
     vm_hosts = vms.where(present("physical_host")).select(
         "device_name", F.col("physical_host").alias("physical_device")).distinct()
     names = clusters.where(F.col("device_name").isNotNull()).select(
         F.col("device_name").alias("cluster_name")).distinct().withColumn("_in", F.lit(True))
-    placed = spread_hot_keys_join(pairs, vm_hosts, ["device_name"], "left",
-                                  spread=F.xxhash64("database_name"), hot_rows=hot_rows)
     return (
-        placed
+        pairs.join(vm_hosts, "device_name", "left")
         .join(specs.select("physical_device", "cluster_name"), "physical_device", "left")
         .join(names, "cluster_name", "left")
         .select("device_name", "database_name", "physical_device", "cluster_name",

@@ -117,18 +117,21 @@ def vm_rows_from_all_devices(devices: DataFrame) -> DataFrame:
     )
 
 
+def hosting_databases(vm_rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """VM rows whose exact name is among ``devices`` (one ``device_name`` column)."""
+    return vm_rows.join(devices.select(F.col("device_name").alias("virtual_device")), "virtual_device", "left_semi")
+
+
 def virtual_devices_report(vm_rows: DataFrame, allowed: DataFrame | None, vm_facts: DataFrame,
                            options: Sequence[str]) -> DataFrame:
     """Virtual Devices report from laid-out VM rows.
 
-    ``allowed`` (one ``device_name`` column) keeps VMs hosting a database, by exact
-    name, as a semi-join; ``None`` keeps every VM.
+    ``allowed`` (one ``device_name`` column) keeps VMs hosting a database; ``None``
+    keeps every VM.
     """
     fixed = [c for c in vm_rows.columns]
     check_option_names(options, fixed)
-    rows = vm_rows
-    if allowed is not None:
-        rows = rows.join(allowed.select(F.col("device_name").alias("virtual_device")), "virtual_device", "left_semi")
+    rows = vm_rows if allowed is None else hosting_databases(vm_rows, allowed)
     with_symbols = attach_symbols(rows, "virtual_device", vm_facts, options)
     return fill_blanks(select_names(with_symbols, [*fixed, *options]))
 

@@ -33,6 +33,8 @@ def _norm(v):
         return int(v)
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()  # pandas holds days as timestamps
     return v
 
 

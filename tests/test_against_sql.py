@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duckdb_result, rows_of, spark_rows
 from estate_audit import jobs
-from estate_audit.plans import databases, evidence, hosts, quality, vms
+from estate_audit.plans import databases, evidence, findings, hosts, quality, vms
 
 CASES = {
     "evidence_report": (jobs.evidence_report, evidence.EVIDENCE_REPORT_SQL),
@@ -30,6 +30,10 @@ CASES = {
     "databases_without_vm": (jobs.databases_without_vm, quality.DATABASES_WITHOUT_VM_SQL),
     "vms_on_unknown_hosts": (jobs.vms_on_unknown_hosts, quality.VMS_ON_UNKNOWN_HOSTS_SQL),
     "declaration_conflicts": (jobs.declaration_conflicts, quality.DECLARATION_CONFLICTS_SQL),
+    "declared_vs_inventory_hosts": (jobs.declared_vs_inventory_hosts, findings.DECLARED_VS_INVENTORY_HOSTS_SQL),
+    "evidence_sample_freshness": (jobs.evidence_sample_freshness, findings.EVIDENCE_SAMPLE_FRESHNESS_SQL),
+    "broken_name_links": (jobs.broken_name_links, findings.BROKEN_NAME_LINKS_SQL),
+    "host_usage_trail": (jobs.host_usage_trail, findings.HOST_USAGE_TRAIL_SQL),
 }
 
 

@@ -335,16 +335,6 @@ def test_existing_blob_field_columns_are_filled_by_the_rules(spark):
     assert got == {"a": (8, "2 GHz"), "b": (4, "")}
 
 
-def test_placement_is_the_same_when_every_device_counts_as_hot(spark, data_root):
-    from estate_audit.plans import quality
-
-    e = Estate.from_path(spark, os.path.join(data_root, "sf0.01"))
-    args = (e.installed, e.table("virtual_devices"), e.host_specs, e.table("virtualization_clusters"))
-    normal = quality.estate_placement(*args).collect()
-    spread = quality.estate_placement(*args, hot_rows=1).collect()
-    assert sorted(normal, key=repr) == sorted(spread, key=repr)
-
-
 def test_literals_after_white_space_are_recovered(spark):
     from estate_audit.plans.blobs import literal_blob_recovery
 
@@ -361,3 +351,50 @@ def test_repeated_blob_keys_give_one_row(spark):
     blobs = spark.createDataFrame([("vms", "a", '{"x": 1, "x": 2, "y": null}')], "source string, device_name string, raw_data string")
     assert {(r.key, r.value) for r in raw_data_key_values(blobs).collect()} in ({("x", "1"), ("y", None)}, {("x", "2"), ("y", None)})
     assert raw_data_key_values(blobs).count() == 2
+
+
+def test_text_around_a_json_object_leaves_no_keys(spark):
+    from estate_audit.plans.blobs import raw_data_key_values
+
+    texts = ['{"x": 1} trailing', '{"x": 1} {"y": 2}', '{"x": 1}}', '{"x": 1}, "y": 2', ' {"x": {"y": [1, 2]}}\n', "{'x': 1}"]
+    blobs = spark.createDataFrame([("vms", str(i), t) for i, t in enumerate(texts)], "source string, device_name string, raw_data string")
+    assert {(r.device_name, r.key, r.value) for r in raw_data_key_values(blobs).collect()} == {("4", "x", '{"y":[1,2]}'), ("5", "x", "1")}
+
+
+def test_a_run_stamp_is_taken_for_the_whole_session(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs.audit_rollup_run(spark, folder, "20270105_000000")
+    with pytest.raises(RunExists):
+        jobs.audit_rollup_run(spark, folder, "20270105_000000")
+
+
+def test_sizing_plans_need_no_evidence(spark, data_root):
+    e = Estate.from_path(spark, os.path.join(data_root, "sf0.001"))
+    names = ("installed_databases", "virtual_devices", "physical_hosts", "host_declarations")
+    e = Estate(spark, {name: e.table(name) for name in names})
+    assert hosts.host_thread_sums(e.listed_vms).count() > 0
+    assert hosts.host_core_factor(e.listed_vms, e.host_specs).count() > 0
+    assert e.unmapped.columns == ["virtual_device"]
+
+
+def test_small_option_counts_are_estimated_closely(spark):
+    # Made-up evidence: option n is used on 10 to 19 devices.
+    rows = spark.range(4000).selectExpr("id AS n", "explode(sequence(1, 10 + int(id % 10))) AS d").selectExpr(
+        "concat('device ', n, ' ', d) AS device_name", "'db' AS database_name", "concat('option ', n) AS option_name", "'used' AS result")
+    counts = evidence.approx_option_device_counts(evidence.clean_evidence(rows)).collect()
+    exact = {f"option {n}": 10 + n % 10 for n in range(4000)}
+    assert len(counts) == 4000 and all(abs(r.devices_estimate - exact[r.option]) <= 0.05 * exact[r.option] for r in counts)
+
+
+def test_hardware_exposure_sums_each_entity_once(spark):
+    from estate_audit.plans.findings import option_hardware_exposure
+
+    sizes = "string, total_number_of_processors long, total_number_of_cores long"
+    facts = "string, option string, rank int, symbol string"
+    got = option_hardware_exposure(
+        spark.createDataFrame([("a", 2, 8, 0.5), ("b", None, 4, None), ("c", 1, 1, 1.0)], f"physical_device {sizes}, oracle_core_factor double"),
+        spark.createDataFrame([("a", "x", 4, "+"), ("b", "x", 4, "+"), ("c", "x", 0, "")], f"physical_device {facts}"),
+        spark.createDataFrame([("k", 9, None)], f"cluster_name {sizes}"),
+        spark.createDataFrame([("k", "x", 4, "+"), ("gone", "x", 4, "+")], f"cluster_name {facts}"),
+    )
+    assert {tuple(r) for r in got.collect()} == {("host", "x", "+", 2, 2, 12, 4.0, 1), ("cluster", "x", "+", 1, 9, 0, None, 1)}

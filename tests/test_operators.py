@@ -107,23 +107,6 @@ def test_write_reports_and_ordered_run(spark, tmp_path, data_root):
     assert ids.index("") > 0 and all(i == "" for i in ids[ids.index(""):])
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
-def test_spread_hot_keys_join_equals_a_plain_join(spark, how):
-    from estate_audit.operators.joins import spread_hot_keys_join
-
-    # Made-up rows: one key holds most of the big side, one key is null, one has no match.
-    big = spark.range(0, 3000).select(
-        F.when(F.col("id") < 2000, F.lit("hot")).when(F.col("id") < 2100, F.lit(None))
-        .otherwise(F.concat(F.lit("k"), (F.col("id") % 40).cast("string"))).alias("key"),
-        F.col("id").alias("row"))
-    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5)], "key string, v int")
-    plain = big.join(small, "key", how)
-    spread = spread_hot_keys_join(big, small, ["key"], how, hot_rows=100, buckets=8)
-    cols = plain.columns
-    assert sorted((tuple(r) for r in spread.select(*cols).collect()), key=repr) == sorted(
-        (tuple(r) for r in plain.collect()), key=repr)
-
-
 def test_run_with_one_taken_report_writes_nothing(spark, tmp_path):
     import os
 

@@ -45,3 +45,41 @@ def test_facts_scan_reads_only_the_key_columns(spark, sample):
 def test_first_row_per_host_limits_before_the_shuffle(spark, sample):
     plan = physical(jobs.first_host_specs(spark, sample))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.fixture
+def small_splits(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("device", ["'hot'", "CAST(NULL AS STRING)"])
+def test_joins_split_a_device_with_most_databases(spark, small_splits, device):
+    from estate_audit.plans import evidence, quality
+
+    # Made-up rows: two of three databases are on one device, or on none.
+    name = f"if(id % 3 > 0, {device}, concat('device ', id)) AS device_name"
+    installed = spark.range(0, 600000, 1, 8).selectExpr(name, "concat('database ', id) AS database_name")
+    vms = spark.range(0, 600000, 6, 8).selectExpr("concat('device ', id) AS device_name", "'host' AS physical_host")
+    specs = spark.createDataFrame([("host", "cluster")], "physical_device string, cluster_name string")
+    clusters = spark.createDataFrame([("cluster",)], "device_name string")
+    used = spark.range(0, 600000, 1, 8).selectExpr(
+        name, "if(id % 3 > 0, 'database 1', concat('database ', id)) AS database_name", "concat('option ', id) AS option_name", "'used' AS result")
+    for rows in (
+        quality.databases_without_vm(installed, vms),
+        quality.estate_placement(installed, vms, specs, clusters),
+        evidence.evidence_orphans(evidence.clean_evidence(used), installed),
+    ):
+        rows.collect()
+        assert "skew=true" in physical(rows)
