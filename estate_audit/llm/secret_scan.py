@@ -1,8 +1,8 @@
 """Secret scans: known patterns, and strings that text compression finds new.
 
-A password or key is random, so a compressor that has seen the surrounding text and a
+A password or key is random, so a compressor that has seen the text before it and a
 dictionary of common identifiers still needs almost all of its bytes. Names, paths and
-words cost little. Only strings with a sensitive word shortly before them are measured.
+words cost little. All long strings with a sensitive word in or before them are measured.
 """
 
 from __future__ import annotations
@@ -25,10 +25,15 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 #: What an ASSIGNED match contains, for a quick look before the slower pattern.
 WORDS = re.compile(r"password|passwd|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 SENSITIVE = re.compile(
-    r"(?:password|passwd|pwd|secret|token|api[_-]?key|credential|private|auth|bearer|signature)[^\n]{0,24}?"
-    r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})",
-    re.IGNORECASE | re.ASCII,
+    r"password|passwd|pwd|secret|token|api[_-]?key|credential|private|auth|bearer|signature", re.IGNORECASE | re.ASCII
 )
+#: Strings that may be secrets, and the parts of one that names a host, path or setting too.
+STRINGS = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+PARTS = re.compile(r"[^/=.]{16,}")
+#: Characters before a string in which a sensitive word counts, and that the compressor has seen.
+CONTEXT = 256
+#: Characters before a string in which a sensitive word most likely names it.
+CLOSE = 36
 KINDS = ("assign", "access", "hex", "novel")
 
 #: Names, words and snippets that programs and settings are full of.
@@ -54,13 +59,51 @@ class Novelty:
 
     def __init__(self) -> None:
         primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(
-            level=19, dict_data=primed, write_checksum=False, write_content_size=False, write_dict_id=False
-        )
+        bare = {"level": 19, "write_checksum": False, "write_content_size": False, "write_dict_id": False}
+        self.compressor = zstandard.ZstdCompressor(dict_data=primed, **bare)
+        self.reader = zstandard.ZstdCompressor(**bare)
 
     def bytes_added(self, before: str, string: str) -> int:
+        return self._added(self.compressor, before, string)
+
+    def bytes_added_to_words(self, before: str, string: str) -> int:
+        """The same after the identifiers as text, from which the letters of words become cheap."""
+        return self._added(self.reader, f"{IDENTIFIERS} {before}", string)
+
+    @staticmethod
+    def _added(compressor: zstandard.ZstdCompressor, before: str, string: str) -> int:
         context = before.encode()
-        return len(self.compressor.compress(context + string.encode())) - len(self.compressor.compress(context))
+        return len(compressor.compress(context + string.encode())) - len(compressor.compress(context))
+
+
+def novel_spans(text: str, novelty: Novelty, share: float) -> Iterator[tuple[int, int]]:
+    """Where long strings near a sensitive word are new to the compressor.
+
+    A string that follows another one without a word between them, as the lines of a key
+    do, is as near as that one. Farther from the sensitive word, long words of plain text
+    are likelier than secrets, so a string must also cost more than words do. A secret that
+    is repeated is still a secret.
+    """
+
+    def novel(start: int, end: int) -> bool:
+        string, before, least = text[start:end], text[max(0, start - CONTEXT) : start], share * (end - start)
+        if string not in secrets and novelty.bytes_added(before, string) >= least:
+            if SENSITIVE.search(text, max(0, start - CLOSE), start) or novelty.bytes_added_to_words(before, string) >= least:
+                secrets.add(string)
+        return string in secrets
+
+    secrets: set[str] = set()
+    near, last = False, 0
+    for match in STRINGS.finditer(text):
+        start, end = match.start(), match.start() + len(match[0].rstrip("."))
+        follows = near and not any(map(str.isalnum, text[last:start]))
+        near, last = follows or bool(SENSITIVE.search(text, max(0, start - CONTEXT), end)), end
+        if not near or end - start < 16:
+            continue
+        if novel(start, end):
+            yield start, end
+        else:
+            yield from (part.span() for part in PARTS.finditer(text, start, end) if novel(*part.span()))
 
 
 def spans_of(text: str, novelty: Novelty, share: float) -> list[tuple[str, int, int]]:
@@ -69,11 +112,7 @@ def spans_of(text: str, novelty: Novelty, share: float) -> list[tuple[str, int,
         found += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        before = text[max(0, start - 256) : start]
-        if novelty.bytes_added(before, match[1]) >= share * (end - start):
-            found.append(("novel", start, end))
+    found += [("novel", *span) for span in novel_spans(text, novelty, share)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -92,7 +131,7 @@ def secrets(text: Column, share: float = 0.6, mask: str = "[secret]") -> Column:
 
     A span has a kind, a start and an exclusive end in code points. Kinds are assign (a
     value given to a password, secret, token or API key), access (an access key), hex (24
-    or more hexadecimal digits) and novel: a string of 16 or more characters after a
+    or more hexadecimal digits) and novel: a string of 16 or more characters near a
     sensitive word that adds at least `share` of its length in compressed bytes. Spans of
     different kinds may overlap. A null text has no spans and stays null.
     """
