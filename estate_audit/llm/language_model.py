@@ -1,15 +1,18 @@
-"""Scores of texts under a hierarchical Pitman-Yor model of words and their letters.
+"""Scores of texts under a hierarchical Pitman-Yor model of words after words.
 
-Words are the dishes of one restaurant. A word that is ordered again joins a table that
-serves it or opens a new one, and each new table draws its word from a model of letters.
-There, each context of two letters is a restaurant of its own; contexts that end in the
-same letter share a parent, and all of these share the root. So rare words get the chances
-that their spelling deserves. Seatings are sampled by Gibbs sweeps: the customers of a dish
-leave and are seated again, given all the others. Chances are averaged over several sweeps.
+Each word is a restaurant whose dishes are the words that follow it. A word that is ordered
+again joins a table that serves it or opens a new one, and each new table orders its word in
+the parent, one restaurant of all words. New tables there draw their word from a model of
+letters: each context of two letters is a restaurant of its own; contexts that end in the
+same letter share a parent, and all of these share the root. So rare pairs get the chances
+of their words, and rare words those that their spelling deserves. Seatings are sampled by
+Gibbs sweeps: the customers of a dish leave and are seated again, given all the others.
+Chances of words are averaged over several sweeps.
 
 Only sums by letter context, of which there can be no more than 2**24, reach the driver.
 Texts are condensed in blocks that list each of their words once; a block asks for the
-chances of just these.
+chances of just these, and for the pairs that other texts have too. A pair that occurs once
+has one customer at one table, so all such pairs are known from the counts of their words.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_audit.llm.storage import saved
@@ -220,11 +223,108 @@ def fit_words(learned: DataFrame, burn_in: int = 2, samples: int = 3) -> WordMod
     return model
 
 
+def pairs_in(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a token and the one before it, as one number, and each token's pair.
+
+    All texts end with the same token, which so stands before the first word of each.
+    """
+    return np.unique(np.roll(tokens, 1).astype(np.int64) * words + tokens, return_inverse=True)
+
+
+def training_pairs(pair: np.ndarray, pairs: int, training: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often each pair occurs in training texts."""
+    learned = np.repeat(training, np.diff(ends, prepend=0))
+    return np.bincount(pair[learned], minlength=pairs)
+
+
+def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each block by the hashes of their words."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            hashes, training, ends = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("hashes", "training", "ends"))
+            pairs, pair = pairs_in(unsqueezed(batch["tokens"][row].as_py()), len(hashes))
+            counts = training_pairs(pair, len(pairs), training, ends)
+            for part in range(0, len(pairs), 100_000):
+                some = slice(part, part + 100_000)
+                before, word = np.divmod(pairs[some], len(hashes))
+                values = {
+                    "block": np.full(len(word), batch["block"][row].as_py()),
+                    "place": np.arange(part, part + len(word), dtype=np.int32),
+                    "before": hashes[before],
+                    "word": hashes[word],
+                    "own": counts[some].astype(np.int32),
+                }
+                yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in values.items()})
+
+
+def rated(words: DataFrame, model: WordModel) -> DataFrame:
+    """The words with their `chance` in the restaurant of all words."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([99, TaskContext.get().partitionId()])
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.append_column("chance", pa.array(model.chances(*columns(batch), random)))
+
+    return saved(words.mapInArrow(rate, "word binary, count bigint, hash bigint, seen bigint, opened bigint, chance double"), "word-chances")
+
+
+def fit_pairs(learned: DataFrame, repeated: DataFrame, sweeps: int = 2) -> tuple[DataFrame, DataFrame, WordModel, float]:
+    """Seats words by the word before them.
+
+    `learned` has each `word` with its `hash` and how often it was `seen`, `repeated` the
+    pairs that occur more than once: hashes `before` and `word`, and `total`. Returns the
+    rated words with the tables `opened` after them, the pairs with their `tables`, the
+    model of words and the discount of pairs.
+    """
+    tokens = learned.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    total, twice = repeated.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") == 2)).first()
+    discount = discount_of(tokens - total, twice)
+    seats = repeated.withColumn("tables", F.lit(1).cast("long"))
+    for sweep in range(sweeps + 1):
+        # Each customer but those who joined a table has opened one.
+        joined, none = F.col("total") - F.col("tables"), F.lit(0).cast("long")
+        as_word = F.struct(F.col("word").alias("hash"), joined.alias("as_word"), none.alias("as_before"))
+        as_before = F.struct(F.col("before").alias("hash"), none.alias("as_word"), joined.alias("as_before"))
+        sums = seats.select(F.inline(F.array(as_word, as_before))).groupBy("hash").agg(
+            F.sum("as_word").alias("as_word"), F.sum("as_before").alias("as_before")
+        )
+        words = saved(
+            learned.join(sums, "hash", "left").select(
+                "word",
+                (F.col("seen") - F.coalesce("as_word", none)).alias("count"),
+                "hash",
+                "seen",
+                (F.col("seen") - F.coalesce("as_before", none)).alias("opened"),
+            ),
+            "word-tables",
+        )
+        model = fit_words(words) if sweep == sweeps else fit_words(words, burn_in=0, samples=1)
+        found = rated(words, model)
+        if sweep == sweeps:
+            return found, seats, model, discount
+
+        def seat(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
+            random = np.random.default_rng([sweep, TaskContext.get().partitionId(), 1])
+            for batch in batches:
+                total, mass = batch["total"].to_numpy(), batch["mass"].to_numpy()
+                tables = seated(total, mass, discount, random)
+                yield batch.select(["before", "word", "total"]).append_column("tables", pa.array(tables))
+
+        mass = (CONCENTRATION + discount * F.col("opened")) * F.col("chance")
+        asked = repeated.join(found.select(F.col("hash").alias("word"), "chance"), "word").join(
+            found.select(F.col("hash").alias("before"), "opened"), "before"
+        )
+        asked = asked.select("before", "word", "total", mass.alias("mass"))
+        seats = saved(asked.mapInArrow(seat, "before bigint, word bigint, total bigint, tables bigint"), "pair-tables")
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of all whole texts, learned from those where `training` is true.
 
     A text's tokens are its words, with A-Z in lower case, and one end; a null text has an
-    end alone. All words that no training text has count as one unknown word. Returns the
+    end alone. Each token's chance depends on the one before it; before the first word stands
+    an end. All words that no training text has count as one unknown word. Returns the
     key, `training`, `n_tokens`, `n_known` (tokens that were learned), `train_tokens`,
     `score` (of the model) and `base_score` (of word counts plus one). The perplexity of a
     text is ``10 ** (-score / n_tokens)``. Other columns are left out; repeated rows are
@@ -244,31 +344,46 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
         "block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count")
     )
-    learned = saved(listed.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    model = fit_words(learned)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([99, TaskContext.get().partitionId()])
-        for batch in batches:
-            names, counts = columns(batch)
-            if names:
-                scores = np.log10(model.chances(names, counts, random))
-                yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "count": batch.column("count"), "score": pa.array(scores)})
-
-    rated = saved(learned.mapInArrow(rate, "word binary, count bigint, score double"), "word-scores")
-    answers = listed.select("block", "place", "word").join(rated, "word").select(
-        F.col("block").alias("asked"), "place", "count", "score"
+    learned = listed.where("count > 0").groupBy("word").agg(F.sum("count").alias("seen"))
+    learned = saved(learned.withColumn("hash", F.xxhash64("word")), "word-counts")
+    pairs = blocks.select("block", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), "training", "ends", "tokens")
+    pairs = pairs.mapInArrow(list_pairs, "block bigint, place int, before bigint, word bigint, own int")
+    same = Window.partitionBy("before", "word")  # a row per block at most
+    pairs = pairs.withColumns({"total": F.sum("own").over(same), "first": F.col("block") == F.min("block").over(same)})
+    shared = saved(pairs.where("total > 1 OR total > own"), "shared-pairs")
+    repeated = shared.where("first AND total > 1").select("before", "word", "total")
+    found, seats, model, discount = fit_pairs(learned, repeated)
+
+    nothing = F.lit(None)
+    answers = listed.select("block", "place", "word").join(found, "word").select(
+        F.col("block").alias("asked"), "place", F.col("seen").alias("count"), F.col("opened").alias("tables"), "chance"
+    )
+    answers = answers.union(
+        shared.join(seats.select("before", "word", "tables"), ["before", "word"], "left").select(
+            "block", "place", "total", F.coalesce("tables", F.lit(1)), nothing.cast("double")
+        )
     )
-    unknown, tokens, room = np.log10(model.unknown()), model.tokens, model.tokens + model.words + 1
+    unknown = model.unknown()
+    tokens, words = learned.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+    room = tokens + words + 1
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = {name: block[name].combine_chunks().flatten() for name in ("ids", "training", "ends")}
-        places = answers["place"].to_numpy()
         size = len(block["words"].combine_chunks().flatten())
-        counts, scores = np.zeros(size), np.full(size, unknown)
-        counts[places], scores[places] = answers["count"].to_numpy(), answers["score"].to_numpy()
         ends, numbers = texts["ends"].to_numpy(), unsqueezed(block["tokens"][0].as_py())
         starts = np.concatenate([[0], ends[:-1]])
+        pairs, pair = pairs_in(numbers, size)
+        customers = training_pairs(pair, len(pairs), texts["training"].to_numpy(zero_copy_only=False), ends)
+        tables = np.minimum(customers, 1)
+        counts, opened, chances = np.zeros(size), np.zeros(size), np.full(size, unknown)
+        place, count, table, chance = (answers[name].to_numpy() for name in ("place", "count", "tables", "chance"))
+        of_pair = np.isnan(chance)
+        customers[place[of_pair]], tables[place[of_pair]] = count[of_pair], table[of_pair]
+        of_word = place[~of_pair]
+        counts[of_word], opened[of_word], chances[of_word] = count[~of_pair], table[~of_pair], chance[~of_pair]
+        before, word = np.divmod(pairs, size)
+        new = (CONCENTRATION + discount * opened[before]) * chances[word]
+        scores = np.log10((customers - discount * tables + new) / (CONCENTRATION + counts[before]))
         return pa.table(
             {
                 key: texts["ids"],
@@ -276,7 +391,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 "n_tokens": ends - starts,
                 "n_known": np.add.reduceat((counts > 0)[numbers].astype(np.int64), starts),
                 "train_tokens": np.full(len(ends), tokens),
-                "score": np.add.reduceat(scores[numbers], starts),
+                "score": np.add.reduceat(scores[pair], starts),
                 "base_score": np.add.reduceat(np.log10((counts + 1) / room)[numbers], starts),
             }
         )
