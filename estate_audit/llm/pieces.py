@@ -24,8 +24,8 @@ SPACE = "▁"
 #: spaces before it. No piece reaches from one run into the next, so each is merged alone.
 RUNS = re.compile(rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:(?!{SPACE})[\W\d_¹²³])+|{SPACE}+")
 CACHED_RUNS = 400_000
-#: Every so many texts, one is also encoded and decoded by the library.
-CHECKED_TEXTS = 64
+#: So many texts at once are also encoded and decoded by the library.
+CHECKED_TEXTS = 256
 
 
 class PieceModel:
@@ -96,9 +96,11 @@ class PieceModel:
         text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
-    def check(self, text: str, ids: list[int], decoded: str) -> None:
-        if self.library.encode(text) != ids or self.library.decode(ids) != decoded:
-            raise ValueError(f"ids differ from the library's for a text that starts with {text[:80]!r}")
+    def check(self, texts: list[str], ids: list[list[int]], decoded: list[str]) -> None:
+        expected = self.library.encode(texts, num_threads=1)
+        for text, *both in zip(texts, zip(ids, decoded), zip(expected, self.library.decode(expected, num_threads=1))):
+            if both[0] != both[1]:
+                raise ValueError(f"ids differ from the library's for a text that starts with {text[:80]!r}")
 
 
 @lru_cache(maxsize=2)
@@ -109,8 +111,8 @@ def piece_model(path: str) -> PieceModel:
 def coded(text: Column, model_path: str) -> Column:
     """A struct of a text's `ids` and of the text `decoded` from them.
 
-    A null or empty text has no ids and decodes to an empty text. One text in 64 of each
-    Arrow batch is also encoded and decoded by the library; a difference is an error.
+    A null or empty text has no ids and decodes to an empty text. All texts are
+    also encoded and decoded by the library; a difference is an error.
     """
     return _coder(model_path)(text)
 
@@ -124,13 +126,13 @@ def _coder(model_path: str) -> Callable[[Column], Column]:
             if len(model.known) > CACHED_RUNS:
                 model.known.clear()
             encoded, decoded = [], []
-            for number, text in enumerate(batch):
-                text = text.as_py() or ""
-                encoded.append(ids := model.encode(text))
-                listed = np.frombuffer(ids, np.int32).tolist()
-                decoded.append(model.decode(listed))
-                if number % CHECKED_TEXTS == 0:
-                    model.check(text, listed, decoded[-1])
+            for part in range(0, len(batch), CHECKED_TEXTS):
+                texts = [text or "" for text in batch.slice(part, CHECKED_TEXTS).to_pylist()]
+                found = [model.encode(text) for text in texts]
+                listed = [np.frombuffer(ids, np.int32).tolist() for ids in found]
+                encoded += found
+                decoded += map(model.decode, listed)
+                model.check(texts, listed, decoded[part:])
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
             yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
