@@ -22,7 +22,7 @@ from estate_audit.llm import (
     url_rules,
     vectors,
 )
-from estate_audit.llm.sampling import sampled
+from estate_audit.llm.storage import saved
 
 URL_RULES = """
 SELECT * FROM VALUES
@@ -125,16 +125,14 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with quality measures, and whether the rules keep them.
 
-    Short texts and texts that repeat themselves fail outright. Other cut-offs come from up
-    to about 5,000 documents of each language that are labelled as good.
+    Short texts and texts that repeat themselves fail outright. Other cut-offs come from all
+    documents of each language that are labelled as good. Only the measures meet the labels.
     """
-    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = saved(quality_rules.measured(table(spark, folder, "documents").select("doc_id", "text", "lang")).drop("text"), "measures")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    chosen = sampled(docs.select("doc_id", "lang").join(good, "doc_id"), F.col("lang"), "doc_id", rows=5000)
-    holdout = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id")
-    cutoffs = quality_rules.fit_cutoffs(quality_rules.measured(holdout), "lang")
+    cutoffs = quality_rules.fit_cutoffs(docs.join(good, "doc_id", "left_semi"), "lang")
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
-    return quality_rules.measured(docs).select(
+    return docs.select(
         "doc_id",
         "n_words",
         "word_chars",
