@@ -27,9 +27,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    groups = simhash.duplicate_groups(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates the document with the smallest id.
+
+    One row of each group stays, also if ids are repeated or null.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("_row"))
+    numbered = docs.withColumn("_key", row)
+    groups = simhash.duplicate_groups(numbered, shingle=4, distance=4, key="_key")
+    copies = groups.where("_key != component_id").select("_key._row")
+    return numbered.withColumn("_row", F.col("_key._row")).join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
