@@ -13,11 +13,20 @@ from estate_audit.llm import language_id, secret_scan, simhash, toxicity
 from estate_audit.llm.queries import packed, table
 from estate_audit.llm.storage import saved
 
+#: Texts of a few words in a learned language are above it, random letters and most other languages far below.
+LEAST_LIKENESS = 1 / 3
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus names; texts without letters go."""
-    found = language_id.language(F.col("text"), language_id.fit_languages(docs))
-    return docs.withColumn("_found", found).where(F.col("_found.lang") != language_id.UNDETERMINED).drop("_found")
+    """Documents in a language that the corpus names; texts without letters go.
+
+    If the corpus names no language, all texts with letters stay.
+    """
+    profiles = language_id.fit_languages(docs)
+    if not profiles.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = docs.withColumn("_found", language_id.language(F.col("text"), profiles))
+    return found.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.likeness") >= LEAST_LIKENESS)).drop("_found")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -50,6 +50,7 @@ def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class LanguageProfiles:
     languages: list[str]
     prototypes: np.ndarray
+    typical: np.ndarray  # the mean product of a learned letter with its own prototype
     known: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
 
     def products(self, runs: np.ndarray) -> np.ndarray:
@@ -79,43 +80,51 @@ def fit_languages(docs: DataFrame, language: str = "lang", key: str = "doc_id",
     for row in labelled_sample(docs, F.col(language), key, text, rows):
         texts.setdefault(row.label, []).append(row.text)
     prototypes = np.zeros((len(texts), SIZE), np.float32)
+    typical = np.ones(len(texts))
     for number, name in enumerate(sorted(texts)):
         runs, counts = np.unique(letter_runs(" ".join(texts[name]).lower().split())[0], return_counts=True)
         mask = (1 << 21) - 1
         for run, count in zip(map(int, runs), counts):
             prototypes[number] += count * bound(run >> 42, run >> 21 & mask, run & mask).astype(np.float32)
-        prototypes[number] /= np.linalg.norm(prototypes[number]) or 1
-    return LanguageProfiles(sorted(texts), prototypes)
+        length = np.linalg.norm(prototypes[number]) or 1
+        prototypes[number] /= length
+        typical[number] = length / max(1, counts.sum())
+    return LanguageProfiles(sorted(texts), prototypes, typical)
 
 
 def language(text: Column, profiles: LanguageProfiles) -> Column:
-    """A struct of a text's `lang` and of its `score`, the winner's share of all cosines.
+    """A struct of a text's `lang`, its `score` (the winner's share of all cosines) and `likeness`.
 
-    A text that is null or has no letter is `und` with score 0. Among equal cosines the
+    The likeness is the mean product of the text's letters with the winner, compared with
+    that of the learned texts: about 1 for texts in a learned language, however long, and
+    near 0 for random letters. A text that is null or has no letter is `und` with 0 in both. Among equal cosines the
     language that comes first in order of names wins.
     """
     return _identifier(profiles)(text)
 
 
 def _identifier(profiles: LanguageProfiles) -> Callable[[Column], Column]:
-    languages, prototypes = profiles.languages, profiles.prototypes
+    languages, prototypes, typical = profiles.languages, profiles.prototypes, profiles.typical
 
-    @arrow_udf("struct<lang: string, score: double>")
+    @arrow_udf("struct<lang: string, score: double, likeness: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordScores(LanguageProfiles(languages, prototypes).score_words)
+        words = WordScores(LanguageProfiles(languages, prototypes, typical).score_words)
         for batch in batches:
-            found, scores = [], []
+            found, scores, likeness = [], [], []
             for part in range(0, len(batch), 1000):
                 for rows in words.of(batch.slice(part, 1000).to_pylist()):
                     letters, *sums = rows.sum(axis=0, dtype=np.float64)
                     if not letters or not languages:
                         found.append(UNDETERMINED)
                         scores.append(0.0)
+                        likeness.append(0.0)
                         continue
                     best = int(np.argmax(sums))
                     found.append(languages[best])
                     total = np.maximum(sums, 0).sum()
                     scores.append(float(sums[best] / total) if total > 0 else 0.0)
-            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+                    likeness.append(float(sums[best] / letters / typical[best]))
+            columns = [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(likeness, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang", "score", "likeness"])
 
     return identify.asNondeterministic()  # else a filter on the result runs it twice
