@@ -15,6 +15,8 @@ from estate_audit.llm.storage import saved
 
 #: Texts of a few words in a learned language are above it, random letters and most other languages far below.
 LEAST_LIKENESS = 1 / 3
+#: Texts with fewer letters are too short to tell.
+JUDGED_LETTERS = 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +28,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if not profiles.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     found = docs.withColumn("_found", language_id.language(F.col("text"), profiles))
-    return found.where((F.col("_found.lang") != language_id.UNDETERMINED) & (F.col("_found.likeness") >= LEAST_LIKENESS)).drop("_found")
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < JUDGED_LETTERS
+    alike = (F.col("_found.likeness") >= LEAST_LIKENESS) | short
+    return found.where((F.col("_found.lang") != language_id.UNDETERMINED) & alike).drop("_found")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
