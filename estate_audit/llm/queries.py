@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.llm import (
+    fill_in_middle,
     language_id,
     language_model,
     packing,
@@ -156,3 +157,17 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged to train filling in a middle, as digests of the new and the restored texts."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        F.col("tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
