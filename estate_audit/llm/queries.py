@@ -19,6 +19,7 @@ from estate_audit.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    token_alignment,
     toxicity,
     url_rules,
     vectors,
@@ -171,3 +172,10 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between byte-level and SentencePiece tokens of all documents, rated by corpus-wide counts."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), *paths, digests=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
