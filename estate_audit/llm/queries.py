@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.llm import (
+    archives,
     fill_in_middle,
     language_id,
     language_model,
@@ -179,3 +180,9 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     found = token_alignment.align_tokens(table(spark, folder, "documents"), *paths, digests=True)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, in the order of their URLs."""
+    found = archives.archive_pages(table(spark, folder, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position")
