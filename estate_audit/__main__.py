@@ -1,9 +1,10 @@
 """Command line: build the audit reports, or one query, from a folder of exports.
 
     python -m estate_audit run --exports DIR --out DIR [--stamp YYYYMMDD_HHMMSS] [--format csv] [--ordered]
+    python -m estate_audit load --exports DIR --out DIR
     python -m estate_audit query NAME --exports DIR --out DIR [--format csv]
 
-Both work under ``spark-submit`` as well; the session comes from the environment.
+All work under ``spark-submit`` as well; the session comes from the environment.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from estate_audit import jobs
 from estate_audit.plans.audit import audit_rollup_run
 from estate_audit.plans.estate import Estate
+from estate_audit.sources.loading import load_exporter_folder
 from estate_audit.sources.sinks import write_report
 
 
@@ -38,6 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--stamp", default=None, help="YYYYMMDD_HHMMSS; defaults to now (UTC)")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--ordered", action="store_true", help="write reports in report row order")
+    load = sub.add_parser("load", help="load exports into typed tables and print control totals")
+    load.add_argument("--exports", required=True)
+    load.add_argument("--out", required=True)
     one = sub.add_parser("query", help="write one query's result")
     one.add_argument("name", metavar="NAME", choices=query_names(),
                      help="one of: " + ", ".join(query_names()))
@@ -54,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.orderBy("report").collect():
             print(f"{row.report}\t{row.rows}\t{row.run_ts}")
         return 0
+    if args.command == "load":
+        for row in load_exporter_folder(spark, args.exports, args.out).collect():
+            print(*row, sep="\t")
+        return 0
     df = getattr(jobs, args.name)(spark, args.exports)
     rows = write_report(df, args.out, args.format)
     print(f"{args.name}\t{rows}")

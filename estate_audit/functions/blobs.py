@@ -2,11 +2,11 @@
 
 Blobs are parsed by Spark's JSON reader into ``map<string,string>``: strings come
 back unquoted, numbers in their JSON text, booleans as 'true'/'false', nested
-lists and objects as JSON text and JSON null as null. The reader already takes
-single-quoted dicts. Only blobs it rejects that still look like a dict (for
-example Python literals with True, False or None) go to a vectorized Python
-helper that turns a dict literal into JSON; everything else (lists, junk, '',
-null) is an empty blob and never an error.
+lists and objects as JSON text and JSON null as null. The reader takes JSON only.
+Blobs it rejects that still look like a dict (Python literals, with single quotes or
+True, False and None) go to a vectorized Python helper that turns a dict literal into
+JSON; everything else (lists, junk, mixtures of the two, '', null) is an empty blob
+and never an error.
 """
 
 from __future__ import annotations
@@ -62,21 +62,16 @@ def looks_like_dict(col: Column | str) -> Column:
     return F.rlike(_c(col), F.lit(r"^\s*\{"))
 
 
-def json_object(text: Column, options: dict[str, str] | None = None) -> Column:
-    """The text as a map when it is one JSON object and nothing else, else null.
+def strict_json_object(col: Column | str) -> Column:
+    """The blob as a map when it is one JSON object and nothing else, else null.
 
     The reader ignores what follows an object, so the text is read as the first of two
     list items: with anything else after the object, the list is broken or has another length.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), T.ArrayType(BLOB_MAP), options or {})
+    listed = F.from_json(F.concat(F.lit("["), _c(col), F.lit(", {}]")), T.ArrayType(BLOB_MAP), STRICT_JSON)
     return F.when(F.size(listed) == 2, F.get(listed, F.lit(0)))
 
 
-def strict_json_object(col: Column | str) -> Column:
-    """The blob as a map when it is a valid JSON object, else null."""
-    return json_object(_c(col), STRICT_JSON)
-
-
 def recovered_literal_json(col: Column | str) -> Column:
     """JSON text for blobs that are not JSON objects but are Python dict literals."""
     c = _c(col)
@@ -86,10 +81,7 @@ def recovered_literal_json(col: Column | str) -> Column:
 
 def parse_raw_data(col: Column | str) -> Column:
     """Parses a blob to ``map<string,string>``; unparseable input gives null (no keys)."""
-    c = _c(col)
-    lenient = json_object(c)
-    candidate = F.when(lenient.isNull() & looks_like_dict(c), c)
-    return F.coalesce(lenient, F.from_json(literal_dict_to_json(candidate), BLOB_MAP))
+    return F.coalesce(strict_json_object(col), F.from_json(recovered_literal_json(col), BLOB_MAP))
 
 
 def blob_value(blob: Column | str, key: str) -> Column:

@@ -18,23 +18,23 @@ def to_int_or_zero(col: Column | str) -> Column:
 def digits_to_int(col: Column | str, default: int | None = None) -> Column:
     """A value made only of the digits 0-9 as a long, else the default.
 
-    "2.0", "-1", " 2" and "n/a" all give the default.
+    "2.0", "-1", " 2", "2" before a line break and "n/a" all give the default.
     """
     s = _c(col).cast("string")
     fallback = F.lit(default).cast("long")
-    return F.when(s.rlike("^[0-9]+$"), F.coalesce(s.try_cast("long"), fallback)).otherwise(fallback)
+    return F.when(s.rlike(r"^[0-9]+\z"), F.coalesce(s.try_cast("long"), fallback)).otherwise(fallback)
 
 
 def usable_digits(col: Column | str) -> Column:
     """Digits-only value as a long, else null."""
     s = _c(col).cast("string")
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("long"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("long"))
 
 
 def integer_value(col: Column | str) -> Column:
     """An integer written as text (optionally negative) as a long, else null."""
     s = _c(col).cast("string")
-    return F.when(s.rlike("^-?[0-9]+$"), s.try_cast("long"))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("long"))
 
 
 def boolean_value(col: Column | str) -> Column:

@@ -26,7 +26,7 @@ from estate_audit.plans import quality as qa
 from estate_audit.plans import vms as vm
 from estate_audit.plans.audit import audit_rollup_run as run_audit
 from estate_audit.plans.estate import Estate
-from estate_audit.sources.exports import read_table, resolve_export
+from estate_audit.sources.exports import format_of, read_table, resolve_export
 
 
 def _estate(spark: SparkSession, source_dir: str) -> Estate:
@@ -387,7 +387,7 @@ def evidence_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     from estate_audit.streaming import read_evidence_table, start_evidence_ingest
     root = work_dir(spark, "evidence-stream")
     source = resolve_export(spark, source_dir, "option_evidence")
-    query = start_evidence_ingest(spark, source, f"{root}/evidence", f"{root}/_checkpoint")
+    query = start_evidence_ingest(spark, source, f"{root}/evidence", f"{root}/_checkpoint", format_of(source))
     query.awaitTermination()
     return read_evidence_table(spark, f"{root}/evidence")
 
@@ -397,7 +397,7 @@ def evidence_stream_usage_facts(spark: SparkSession, source_dir: str) -> DataFra
     from estate_audit.streaming import read_usage_facts_table, start_usage_facts_stream
     root = work_dir(spark, "facts-stream")
     source = resolve_export(spark, source_dir, "option_evidence")
-    query = start_usage_facts_stream(spark, source, f"{root}/facts", f"{root}/_checkpoint")
+    query = start_usage_facts_stream(spark, source, f"{root}/facts", f"{root}/_checkpoint", format_of(source))
     query.awaitTermination()
     return read_usage_facts_table(spark, f"{root}/facts")
 
@@ -408,11 +408,11 @@ def usage_facts_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     The split by sample year stands in for evidence arriving after the standing
     table was built; the merged table equals the facts over all evidence.
     """
-    from estate_audit.streaming.merge import create_facts_table, upsert_facts_table
+    from estate_audit.streaming import upsert_facts_table
     e = _estate(spark, source_dir)
     older = F.coalesce(F.substring(F.col("last_sample_date"), 1, 4).isin("2024", "2025"), F.lit(False))
     table = f"{work_dir(spark, 'facts-merge')}/facts"
-    create_facts_table(spark, table, ev.usage_facts(e.evidence.where(older)))
+    upsert_facts_table(spark, table, ev.usage_facts(e.evidence.where(older)))
     return upsert_facts_table(spark, table, ev.usage_facts(e.evidence.where(~older)))
 
 

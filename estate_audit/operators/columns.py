@@ -23,13 +23,20 @@ def select_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.selectExpr(*[ident(n) for n in names])
 
 
+def whole_number_sql(expr: str) -> str:
+    """SQL text of a number written as text as a long; a fraction is cut off, junk gives null."""
+    return f"coalesce(try_cast({expr} AS BIGINT), try_cast(try_cast({expr} AS DECIMAL(38, 9)) AS BIGINT))"
+
+
 def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Forces a column list: schema order, absent columns as typed nulls, extras dropped.
 
     Present columns of another type are converted with ``try_cast``, so junk becomes
-    null instead of failing the job; nested values bound for a string column (a blob
-    exported as an object) become their JSON text. Columns named in ``keep`` (such as row-order
-    columns) are carried after the schema block when present.
+    null instead of failing the job; numbers written as text may have a decimal point or an
+    exponent, and those bound for an integer column lose their fraction ('8.0' and '8.9' give
+    8, '1e3' gives 1000). Nested values bound for a string column (a blob exported as an
+    object) become their JSON text. Columns named in ``keep`` (such as row-order columns)
+    are carried after the schema block when present.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
@@ -42,6 +49,8 @@ def conform_columns(df: DataFrame, schema: T.StructType, keep: Sequence[str] = (
         elif isinstance(field.dataType, T.StringType) and isinstance(
                 present[field.name], (T.StructType, T.MapType, T.ArrayType)):
             exprs.append(f"to_json({ident(field.name)}) AS {ident(field.name)}")
+        elif isinstance(field.dataType, T.LongType) and isinstance(present[field.name], T.StringType):
+            exprs.append(f"{whole_number_sql(ident(field.name))} AS {ident(field.name)}")
         else:
             exprs.append(f"try_cast({ident(field.name)} AS {target}) AS {ident(field.name)}")
     exprs += [ident(k) for k in keep if k in present and k not in schema.fieldNames()]

@@ -122,8 +122,7 @@ WITH p AS (
   SELECT DISTINCT device_name, database_name FROM installed_databases
 ), c AS (
   SELECT device_key, db_key, min(dbid) AS dbid FROM ({sql_text.KEYED_EVIDENCE})
-  WHERE {sql_text.present('device_key')} AND {sql_text.present('db_key')}
-    AND dbid IS NOT NULL AND dbid NOT IN ('', 'nan', '0')
+  WHERE dbid IS NOT NULL AND dbid NOT IN ('', 'nan', '0')
   GROUP BY device_key, db_key
 )
 SELECT p.device_name, p.database_name, c.dbid

@@ -46,6 +46,12 @@ class Estate:
         """
         return cls(spark, {}, options, root=root)
 
+    def replace(self, name: str, table: DataFrame) -> "Estate":
+        """Puts another table in place of an export, before any plan has used it."""
+        self._looked_up.add(name)
+        self.exports[name] = table
+        return self
+
     def _look_up(self, name: str) -> None:
         if name in self._looked_up or self._root is None:
             return

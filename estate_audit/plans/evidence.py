@@ -179,9 +179,13 @@ FROM option_evidence
 
 
 def usable_dbids(clean: DataFrame) -> DataFrame:
-    """Distinct non-blank ids per database key; null, '', 'nan' and '0' are blank."""
+    """Distinct non-blank ids per database key; null, '', 'nan' and '0' are blank.
+
+    A key may be '' here, from a name of white space alone; only null names have no ids.
+    """
     usable = F.col("dbid").isNotNull() & ~F.col("dbid").isin(*BLANK_DBIDS)
-    return keyed_where_present(clean.where(usable), *KEYS).select("device_key", "db_key", "dbid").distinct()
+    named = F.col("device_name").isNotNull() & F.col("database_name").isNotNull()
+    return with_keys(clean.where(usable & named)).select("device_key", "db_key", "dbid").distinct()
 
 
 def chosen_dbids(clean: DataFrame) -> DataFrame:
@@ -199,7 +203,7 @@ def chosen_dbids(clean: DataFrame) -> DataFrame:
 def conflicting_dbids(clean: DataFrame) -> DataFrame:
     """Databases whose evidence carries two or more usable ids, with the chosen one."""
     return (
-        usable_dbids(clean).groupBy(*KEYS)
+        usable_dbids(clean).where(present("device_key") & present("db_key")).groupBy(*KEYS)
         .agg(F.array_sort(F.collect_list("dbid")).alias("dbids"))
         .where(F.size("dbids") >= 2)
         .withColumn("chosen", F.element_at("dbids", 1))

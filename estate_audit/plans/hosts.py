@@ -101,7 +101,7 @@ def data_source(cluster: str = "cluster_name") -> F.Column:
 
 
 def _layout(hosts: DataFrame, host_facts: DataFrame, options: Sequence[str], has_sizing: bool) -> DataFrame:
-    fixed = list(HOSTS_REPORT_COLUMNS) if has_sizing else [c for c in HOSTS_REPORT_COLUMNS if c != "lscpu_total_threads"] + ["sizing_note"]
+    fixed = list(HOSTS_REPORT_COLUMNS) if has_sizing else [c for c in HOSTS_REPORT_COLUMNS if c != "lscpu_total_threads"] + [schemas.SIZING_NOTE]
     check_option_names(options, fixed)
     with_symbols = attach_symbols(hosts, "physical_device", host_facts, options)
     return fill_blanks(select_names(with_symbols, [*fixed, *options]))
@@ -119,7 +119,7 @@ def hosts_report(vm_report: DataFrame, specs: DataFrame, vm_facts: DataFrame, op
         sizing = host_vm_sizing(placed)
     else:
         sizing = placed.groupBy("physical_device").agg(F.max("oracle_core_factor").alias("_vm_core_factor")) \
-            .withColumn("sizing_note", F.lit(schemas.NO_SIZING_NOTE))
+            .withColumn(schemas.SIZING_NOTE, F.lit(schemas.NO_SIZING_NOTE))
     hosts = (
         sizing.join(specs, "physical_device", "left")
         .withColumn("oracle_core_factor", F.coalesce(F.col("oracle_core_factor"), F.col("_vm_core_factor")))

@@ -79,6 +79,17 @@ EXPORTS: dict[str, T.StructType] = {
     "host_declarations": HOST_DECLARATIONS,
 }
 
+# Export name -> file name, without its suffix, that the exporter gives it.
+EXPORTER_NAMES = {
+    "option_evidence": "Options Usage Evidence",
+    "installed_databases": "Oracle Databases Installed",
+    "virtual_devices": "Virtual Devices",
+    "all_devices": "All Devices",
+    "physical_hosts": "Physical Hosts",
+    "virtualization_clusters": "Virtualization Clusters",
+    "host_declarations": "host_declaration_template",
+}
+
 # Header of the hand-written declaration CSV (trimmed, lower-cased) -> column.
 DECLARATION_HEADERS = {
     "virtual device": "virtual_device",
@@ -162,4 +173,6 @@ DECLARED_CLUSTER = "DECLARED"
 DECLARED_OS_TYPE = "unknown"
 DECLARED_ESX_VERSION = "N/A"
 
+# Column of the Hosts report that stands in for the thread sum when VMs have no sizing.
+SIZING_NOTE = "sizing_note"
 NO_SIZING_NOTE = "NO VIRTUAL SIZING DATA FOUND"

@@ -4,10 +4,11 @@ from estate_audit.sources.exports import (
     MissingExport, first_available_source, load_exports, path_exists, read_declarations,
     read_export, read_table, read_with_fallback, resolve_export,
 )
+from estate_audit.sources.loading import load_exporter_folder
 from estate_audit.sources.sinks import RunExists, write_report, write_reports, write_run
 
 __all__ = [
     "MissingExport", "first_available_source", "load_exports", "path_exists",
     "read_declarations", "read_export", "read_table", "read_with_fallback", "resolve_export",
-    "RunExists", "write_report", "write_reports", "write_run",
+    "load_exporter_folder", "RunExists", "write_report", "write_reports", "write_run",
 ]

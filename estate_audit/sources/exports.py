@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from estate_audit import schemas
-from estate_audit.operators.columns import conform_columns, normalize_headers
+from estate_audit.operators.columns import conform_columns, ident, normalize_headers
 from estate_audit.operators.rows import ORDER_COLS, ORDER_FILE, ORDER_ROW
 
 CORRUPT = "_corrupt_record"
@@ -33,7 +33,8 @@ class MissingExport(FileNotFoundError):
     """No usable file for a required export."""
 
 
-def _format_of(path: str, fmt: str | None) -> str:
+def format_of(path: str, fmt: str | None = None) -> str:
+    """The format given, or else the one that the path's suffix tells."""
     if fmt:
         return fmt
     return SUFFIXES.get(os.path.splitext(path.rstrip("/"))[1].lower(), "parquet")
@@ -66,7 +67,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     Without ``with_order`` no row-order columns are attached (for exports whose
     jobs never ask for a first row, such as evidence).
     """
-    kind = _format_of(path, fmt)
+    kind = format_of(path, fmt)
     if kind == "parquet":
         raw = spark.read.parquet(path)
         if with_order:
@@ -86,25 +87,33 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
         keep = [*ORDER_COLS, CORRUPT] if corrupt_column else list(ORDER_COLS)
         return conform_columns(raw, schema, keep=keep)
     if kind == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        raw = normalize_headers(raw)
-        raw = raw.withColumns({ORDER_FILE: F.col("_metadata.file_path"), ORDER_ROW: F.monotonically_increasing_id()})
-        return conform_columns(raw, schema, keep=ORDER_COLS)
+        return conform_columns(read_csv(spark, path), schema, keep=ORDER_COLS)
     raise ValueError(f"unknown export format {kind!r}")
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV as text with its headers normalized and in file order.
+
+    Values may be quoted and then hold line breaks, and quotes written twice. Outer white
+    space stays; an empty value is null.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+    raw = normalize_headers(reader.option("inferSchema", False).csv(path))
+    filled = raw.selectExpr(*[f"nullif({ident(c)}, '') AS {ident(c)}" for c in raw.columns], "_metadata.file_path AS _path")
+    return filled.withColumnRenamed("_path", ORDER_FILE).withColumn(ORDER_ROW, F.monotonically_increasing_id())
+
+
 def read_declarations(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Reads the hand-written VM-to-host declarations.
 
     CSV headers are trimmed and lower-cased, then mapped to column names
     ('Virtual Device' -> virtual_device, '# Processors' -> total_number_of_processors).
     """
-    kind = _format_of(path, fmt)
+    kind = format_of(path, fmt)
     if kind != "csv":
         return read_export(spark, path, schemas.HOST_DECLARATIONS, kind)
-    raw = normalize_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
+    raw = read_csv(spark, path)
     raw = raw.withColumnsRenamed({h: c for h, c in schemas.DECLARATION_HEADERS.items() if h in raw.columns})
-    raw = raw.withColumns({ORDER_FILE: F.col("_metadata.file_path"), ORDER_ROW: F.monotonically_increasing_id()})
     return conform_columns(raw, schemas.HOST_DECLARATIONS, keep=ORDER_COLS)
 
 
@@ -116,8 +125,9 @@ def has_malformed_records(df: DataFrame) -> bool:
 
 
 def resolve_export(spark: SparkSession, root: str, name: str, candidates: Sequence[str] | None = None) -> str | None:
-    """Finds an export under ``root``: ``name`` with a known suffix, or as a folder."""
-    stems = list(candidates) if candidates else [name]
+    """Finds an export under ``root``: its table name, or else the exporter's own file name,
+    with a known suffix or as a folder."""
+    stems = list(candidates) if candidates else [name, *filter(None, [schemas.EXPORTER_NAMES.get(name)])]
     for stem in stems:
         for suffix in (".parquet", ".json", ".jsonl", ".csv", ""):
             path = f"{root.rstrip('/')}/{stem}{suffix}"
@@ -143,7 +153,7 @@ def read_with_fallback(spark: SparkSession, primary: str | None, schema: T.Struc
     """
     if primary and path_exists(spark, primary):
         try:
-            df = read_export(spark, primary, schema, corrupt_column=_format_of(primary, None) != "parquet")
+            df = read_export(spark, primary, schema, corrupt_column=format_of(primary) != "parquet")
             if not has_malformed_records(df):
                 return "primary", df.drop(CORRUPT) if CORRUPT in df.columns else df
         except AnalysisException:

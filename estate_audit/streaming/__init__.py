@@ -1,14 +1,14 @@
-"""Incremental evidence processing: streaming ingest, streaming facts and batch upserts."""
+"""Incremental evidence processing: streaming ingest, usage facts, live levels and batch upserts."""
 
 from estate_audit.streaming.evidence_stream import (
-    evidence_stream, read_evidence_table, read_usage_facts_table, start_evidence_ingest,
-    start_usage_facts_stream,
+    evidence_stream, read_evidence_table, start_evidence_ingest, start_usage_facts_stream,
 )
-from estate_audit.streaming.facts_table import read_facts, write_version
-from estate_audit.streaming.merge import create_facts_table, merge_usage_facts, upsert_facts_table
+from estate_audit.streaming.live_rollup import read_live_rollup, start_live_rollup
+from estate_audit.streaming.merge import read_usage_facts_table, upsert_facts_table
+from estate_audit.streaming.rank_table import raise_ranks, read_ranks
 
 __all__ = [
-    "evidence_stream", "read_evidence_table", "read_usage_facts_table", "start_evidence_ingest",
-    "start_usage_facts_stream", "merge_usage_facts", "upsert_facts_table", "create_facts_table",
-    "read_facts", "write_version",
+    "evidence_stream", "read_evidence_table", "start_evidence_ingest", "start_usage_facts_stream",
+    "read_live_rollup", "start_live_rollup", "read_usage_facts_table", "upsert_facts_table",
+    "raise_ranks", "read_ranks",
 ]

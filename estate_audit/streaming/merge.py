@@ -1,48 +1,26 @@
-"""Batch upsert of usage facts into a standing facts table."""
+"""Batch upserts of usage facts into a standing table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
 
-from estate_audit.functions.usage import rank_symbol
-from estate_audit.plans.evidence import FACT_KEYS
-from estate_audit.streaming.facts_table import FACTS_SCHEMA, latest_version, write_version
-
-
-def merge_usage_facts(standing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merges batch facts into standing facts, keeping the higher rank per key.
+from pyspark.sql import DataFrame, SparkSession
 
-    ``changed`` is true where the key is new or the batch raised its rank. The join
-    is a full outer join on the fact keys; both sides already hold one row per key.
-    """
-    s = standing.select(*FACT_KEYS, F.col("rank").alias("_old"))
-    b = batch.select(*FACT_KEYS, F.col("rank").alias("_new"))
-    merged = s.join(b, list(FACT_KEYS), "full")
-    rank = F.greatest(F.coalesce("_old", F.lit(-1)), F.coalesce("_new", F.lit(-1))).cast("int")
-    changed = F.col("_old").isNull() | (F.coalesce(F.col("_new"), F.lit(-1)) > F.col("_old"))
-    return merged.select(*FACT_KEYS, rank.alias("rank"), rank_symbol(rank).alias("symbol"),
-                         changed.alias("changed"))
+from estate_audit.plans.evidence import FACT_KEYS
+from estate_audit.streaming.rank_table import raise_ranks, read_ranks
 
 
 def upsert_facts_table(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merges ``batch`` into the current version of the facts table at ``table`` and
-    commits the result as the next version, which then stands in place of the old one.
+    """Merges ``batch`` into the facts table at ``table``, keeping the higher rank per key.
 
-    Returns the merged facts with their ``changed`` flags, read from the committed
-    version and the old one (both immutable).
+    The table is started if it does not exist. Returns the merged facts; ``changed`` is
+    true where the key is new or the batch raised its rank.
     """
-    version, old_folder = latest_version(spark, table)
-    standing = spark.read.schema(FACTS_SCHEMA).parquet(old_folder)
-    merged = merge_usage_facts(standing, batch)
-    new_folder = write_version(spark, table, merged, version + 1)
-    written = spark.read.schema(FACTS_SCHEMA).parquet(new_folder)
-    flags = merge_usage_facts(standing, batch).select(*FACT_KEYS, "changed")
-    return written.join(flags, list(FACT_KEYS), "inner")
-
+    name = uuid.uuid4().hex
+    raise_ranks(spark, table, batch, FACT_KEYS, name)
+    return read_ranks(spark, table, FACT_KEYS, name)
 
-def create_facts_table(spark: SparkSession, table: str, facts: DataFrame) -> None:
-    """Starts a facts table with ``facts`` as its first version."""
-    if "symbol" not in facts.columns:
-        facts = facts.withColumn("symbol", rank_symbol("rank"))
-    write_version(spark, table, facts, 0)
 
+def read_usage_facts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current facts of a table kept by the stream or by upserts."""
+    return read_ranks(spark, table, FACT_KEYS)

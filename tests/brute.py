@@ -141,7 +141,7 @@ class Estate:
         cands = defaultdict(set)
         for r in self.ev:
             dk, bk = key(r["device_name"]), key(r["database_name"])
-            if present(dk) and present(bk) and r["dbid"] not in (None, "", "nan", "0"):
+            if dk is not None and bk is not None and r["dbid"] not in (None, "", "nan", "0"):
                 cands[(dk, bk)].add(r["dbid"])
         return {k: min(v) for k, v in cands.items()}
 

@@ -16,7 +16,7 @@ def test_run_and_query_commands(spark, data_root, tmp_path, capsys):
     assert main(["run", "--exports", exports, "--out", out, "--stamp", "20270103_000000", "--format", "csv"]) == 0
     printed = dict(line.split("\t")[:2] for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"evidence", "database_details", "virtual_devices", "hosts", "clusters", "unmapped_vms"}
-    hosts = spark.read.option("header", True).csv(os.path.join(out, "hosts", "run_ts=20270103_000000"))
+    hosts = spark.read.option("header", True).csv(os.path.join(out, "run_ts=20270103_000000", "hosts"))
     assert hosts.count() == int(printed["hosts"])
 
     target = str(tmp_path / "facts")

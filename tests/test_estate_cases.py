@@ -256,7 +256,7 @@ def test_file_exports_fallbacks_and_run(spark, tmp_path):
     counts = {r.report: r.rows for r in audit_rollup_run(spark, e, out, "20270101_000000", "csv").collect()}
     assert counts == {"evidence": 1, "database_details": 1, "virtual_devices": 1, "hosts": 1, "clusters": 0,
                       "unmapped_vms": 0}
-    assert spark.read.option("header", True).csv(os.path.join(out, "hosts", "run_ts=20270101_000000")).count() == 1
+    assert spark.read.option("header", True).csv(os.path.join(out, "run_ts=20270101_000000", "hosts")).count() == 1
     with pytest.raises(RunExists):
         audit_rollup_run(spark, Estate.from_path(spark, str(src)), out, "20270101_000000", "csv")
 

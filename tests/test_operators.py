@@ -98,11 +98,11 @@ def test_write_reports_and_ordered_run(spark, tmp_path, data_root):
     out = str(tmp_path / "runs")
     rows = {r.report: r.rows for r in audit_rollup_run(
         spark, Estate.from_path(spark, folder), out, "20270102_030405", ordered=True).collect()}
-    hosts = spark.read.parquet(os.path.join(out, "hosts", "run_ts=20270102_030405"))
+    hosts = spark.read.parquet(os.path.join(out, "run_ts=20270102_030405", "hosts"))
     assert rows["hosts"] == hosts.count()
     names = [r.physical_device for r in hosts.collect()]
     assert names == sorted(names)
-    details = spark.read.parquet(os.path.join(out, "database_details", "run_ts=20270102_030405")).collect()
+    details = spark.read.parquet(os.path.join(out, "run_ts=20270102_030405", "database_details")).collect()
     ids = [r.dbid for r in details]
     assert ids.index("") > 0 and all(i == "" for i in ids[ids.index(""):])
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from compare import _norm, duckdb_result
 from estate_audit.plans import evidence
 from estate_audit.streaming import (
-    create_facts_table, read_evidence_table, read_usage_facts_table, start_evidence_ingest,
+    read_evidence_table, read_usage_facts_table, start_evidence_ingest,
     start_usage_facts_stream, upsert_facts_table,
 )
 
@@ -79,7 +79,7 @@ def test_upsert_keeps_highest_and_flags_changes(spark, data_root, tmp_path):
     standing = evidence.usage_facts(clean.where(older))
     batch = evidence.usage_facts(clean.where(~older | clean["last_sample_date"].isNull()))
     table = str(tmp_path / "facts")
-    create_facts_table(spark, table, standing)
+    upsert_facts_table(spark, table, standing)
     merged = upsert_facts_table(spark, table, batch)
     cols = ["device_key", "db_key", "opt_key", "rank", "symbol"]
     want = expected(evidence.OPTION_USAGE_FACTS_SQL, folder)
