@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from estate_audit.llm.words import WordScores, labelled_sample, letters_of
+from estate_audit.llm.sampling import sampled
+from estate_audit.llm.words import WordScores, letters_of
 
 SIZE = 4096
 UNDETERMINED = "und"
@@ -71,25 +72,38 @@ class LanguageProfiles:
 
 
 def fit_languages(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: str = "text", rows: int = 500) -> LanguageProfiles:
-    """Prototypes from about `rows` documents of each language.
+    """Prototypes from about `rows` documents of each language, whole texts of any length.
 
+    Letter runs are counted where the texts are; only the counts reach the driver.
     Rows with a null text or language teach nothing. Without any others there are no
     languages, and every document is undetermined.
     """
-    texts: dict[str, list[str]] = {}
-    for row in labelled_sample(docs, F.col(language), key, text, rows):
-        texts.setdefault(row.label, []).append(row.text)
-    prototypes = np.zeros((len(texts), SIZE), np.float32)
-    typical = np.ones(len(texts))
-    for number, name in enumerate(sorted(texts)):
-        runs, counts = np.unique(letter_runs(" ".join(texts[name]).lower().split())[0], return_counts=True)
-        mask = (1 << 21) - 1
-        for run, count in zip(map(int, runs), counts):
-            prototypes[number] += count * bound(run >> 42, run >> 21 & mask, run & mask).astype(np.float32)
+    learned = docs.select(F.col(key), F.col(text).alias("text"), F.col(language).alias("label")).where("text IS NOT NULL")
+    learned = sampled(learned, F.col("label"), key, rows).select("label", "text")
+    counts = learned.mapInArrow(count_runs, "label string, run bigint, count bigint").groupBy("label", "run").agg(F.sum("count").alias("count"))
+    found = counts.toPandas().sort_values(["label", "run"])
+    names = sorted(set(found["label"]))
+    prototypes = np.zeros((len(names), SIZE), np.float32)
+    typical = np.ones(len(names))
+    mask = (1 << 21) - 1
+    for number, name in enumerate(names):
+        own = found[found["label"] == name]
+        for run, count in zip(own["run"], own["count"]):
+            if run >= 0:
+                prototypes[number] += count * bound(run >> 42, run >> 21 & mask, run & mask).astype(np.float32)
         length = np.linalg.norm(prototypes[number]) or 1
         prototypes[number] /= length
-        typical[number] = length / max(1, counts.sum())
-    return LanguageProfiles(sorted(texts), prototypes, typical)
+        typical[number] = length / max(1, own["count"].sum())
+    return LanguageProfiles(names, prototypes, typical)
+
+
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each letter run; a run of -1 with count 0 names the language of texts without letters."""
+    for batch in batches:
+        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+            runs, counts = np.unique(letter_runs(text.as_py().lower().split())[0], return_counts=True)
+            runs, counts = np.append(runs, -1), np.append(counts, 0)
+            yield pa.RecordBatch.from_pydict({"label": [label] * len(runs), "run": pa.array(runs), "count": pa.array(counts)})
 
 
 def language(text: Column, profiles: LanguageProfiles) -> Column:

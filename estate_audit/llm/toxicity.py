@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from estate_audit.llm.sampling import sampled
+from estate_audit.llm.storage import saved
 from estate_audit.llm.words import WordScores, letters_of
 
 BUCKETS = 1 << 17
@@ -160,17 +161,44 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """A model from about `rows` toxic and as many other documents, joined to `labels` by key.
 
-    Rows with a null text or label, and texts of more than `longest` characters, teach
-    nothing. Without any labels all texts score 0.5. The labels are sampled before the
-    join, so few rows are sent to the tasks that read the documents.
+    Texts of more than `longest` characters teach through windows: a model of the others finds
+    the ones that look worst, wherever they are, and then learns again with these. Rows with a
+    null text or label teach nothing. Without any labels, or any words, all texts score 0.5. The
+    labels are sampled before the join, so few rows are sent to the tasks that read the documents.
     """
     label = (F.col(toxic) > 0).cast("int")
     chosen = sampled(labels.select(key, label.alias("label")), F.col("label"), key, rows)
     texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
-    sample = sorted(texts.where(F.length("text") <= longest).select("text", "label").collect())
-    if not sample:
+    texts = saved(texts.where("text IS NOT NULL").select("text", "label"), "labelled-texts")
+    sample = sorted(texts.where(F.length("text") <= longest).collect())
+    model = trained(sample)
+    windows = sorted(texts.where(F.length("text") > longest).mapInArrow(worst_windows(model), texts.schema).collect())
+    return trained(sample + windows) if windows else model
+
+
+def trained(sample: list) -> ToxicityModel:
+    """A model of texts with labels; one that knows nothing if they have no words."""
+    if not any(text.split() for text, _ in sample):
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    return Trainer([row.text for row in sample]).fit([row.label for row in sample])
+    return Trainer([text for text, _ in sample]).fit([label for _, label in sample])
+
+
+def worst_windows(model: ToxicityModel, count: int = 16) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each text with its label a short one, made of the windows that the model finds worst."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                words = text.as_py().split()
+                names, place = np.unique([word.lower() for word in words], return_inverse=True)
+                scores = model.score_words(names.tolist())[:, 0][place] if words else np.zeros(0)
+                tiles = [scores[i : i + WINDOW].mean() for i in range(0, len(words), WINDOW)]
+                chosen = sorted(np.argsort(tiles)[-count:].tolist())
+                found.append(" ".join(word for i in chosen for word in words[i * WINDOW : (i + 1) * WINDOW]))
+            yield pa.RecordBatch.from_pydict({"text": pa.array(found, pa.string()), "label": batch["label"]})
+
+    return shorten
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

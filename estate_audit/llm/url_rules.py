@@ -71,11 +71,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fits = asked.join(ranked.withColumnRenamed("digest", "whole"), "short").where("digest = whole")
     best = saved(fits.groupBy("host", "path").agg(F.max("order").alias("best_rule_order")), "rules")
 
-    host_length = F.shiftright("best_rule_order", 1).bitwiseAND(2**31 - 1)
-    rule = F.expr("concat(right(host, host_length), left(path, length - host_length))")
-    judged = parsed.join(best, ["host", "path"], "left").withColumns(
-        {"host_length": host_length.cast("int"), "length": F.shiftright("best_rule_order", 32).cast("int")}
-    )
-    blocked = F.col("best_rule_order").bitwiseAND(1) == 1
-    verdict = F.when(F.col("best_rule_order").isNull(), default).when(blocked, "block").otherwise("allow")
+    judged = parsed.join(best, ["host", "path"], "left")
+    order = best["best_rule_order"]
+    length, host_length = F.shiftright(order, 32).cast("int"), F.shiftright(order, 1).bitwiseAND(2**31 - 1).cast("int")
+    rule = F.concat(F.right("host", host_length), F.left("path", length - host_length))
+    blocked = order.bitwiseAND(1) == 1
+    verdict = F.when(order.isNull(), default).when(blocked, "block").otherwise("allow")
     return judged.select(*own, "host", "path", rule.alias("rule"), verdict.alias("verdict"))

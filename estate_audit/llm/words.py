@@ -5,10 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from estate_audit.llm.sampling import sampled
 
 CACHED_WORDS = 400_000
 
@@ -38,13 +34,3 @@ def letters_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All characters with a space before, between and after the words, and each one's word."""
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     return codes, np.cumsum(codes == ord(" ")) - 1
-
-
-def labelled_sample(docs: DataFrame, label: Column, key: str, text: str, rows: int, longest: int = 20_000) -> list:
-    """About `rows` texts of each label, as rows of text and label, for fitting a model.
-
-    Texts of more than `longest` characters and rows without a label are left out.
-    """
-    labelled = docs.select(F.col(key), F.col(text).alias("text"), label.alias("label")).where("text IS NOT NULL")
-    chosen = sampled(labelled, F.col("label"), key, rows).where(F.length("text") <= longest)
-    return sorted(chosen.select("text", "label").collect())
