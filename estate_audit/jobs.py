@@ -9,8 +9,6 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -27,36 +25,13 @@ from estate_audit.plans import vms as vm
 from estate_audit.plans.audit import audit_rollup_run as run_audit
 from estate_audit.plans.estate import Estate
 from estate_audit.sources.exports import format_of, read_table, resolve_export
+from estate_audit.sources.work import checkpoint_dir, work_dir, written_table
 
 
 def _estate(spark: SparkSession, source_dir: str) -> Estate:
     return Estate.from_path(spark, source_dir)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own output, under the session's checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``).
-
-    Only a local session without one gets a temporary folder of its own.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="estate-audit-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = sc.getCheckpointDir()
-    return base.rstrip("/")
-
-
 # Evidence -----------------------------------------------------------------------------
 
 def evidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,14 +89,14 @@ def database_option_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def database_option_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Symbol matrix with one column per option, one row per normalized database key."""
-    e = _estate(spark, source_dir)
-    return db.database_option_matrix(e.facts, ev.option_names(e.evidence, e.facts))
+    facts = written_table(_estate(spark, source_dir).facts, "usage-facts")
+    return db.database_option_matrix(facts, ev.option_names(facts))
 
 
 def database_dbid_choice(spark: SparkSession, source_dir: str) -> DataFrame:
     """The database id chosen for each installed database, or null."""
     e = _estate(spark, source_dir)
-    return db.database_dbid_choice(e.installed, e.evidence)
+    return db.database_dbid_choice(e.installed, e.dbids)
 
 
 def dedupe_installed_databases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,8 +116,7 @@ def database_details_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ordered_database_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write position of each Database Details row (ids first, then arrival order)."""
-    e = _estate(spark, source_dir)
-    return db.ordered_database_details(db.database_details(e.installed, e.evidence, e.facts, e.options))
+    return db.ordered_database_details(_estate(spark, source_dir).ordered_details)
 
 
 # VMs ----------------------------------------------------------------------------------
@@ -177,14 +151,14 @@ def virtual_devices_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def virtual_devices_report_from_all_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Virtual Devices report built from the full device export."""
-    e = _estate(spark, source_dir)
+    e = _estate(spark, source_dir).summarize()
     rows = vm.vm_rows_from_all_devices(e.table("all_devices"))
     return vm.virtual_devices_report(rows, db.database_devices(e.installed), e.vm_facts, e.options)
 
 
 def all_vms_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Virtual Devices report for every inventory VM, hosting a database or not."""
-    e = _estate(spark, source_dir)
+    e = _estate(spark, source_dir).summarize()
     return vm.virtual_devices_report(e.vm_rows, None, e.vm_facts, e.options)
 
 

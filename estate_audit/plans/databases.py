@@ -15,7 +15,7 @@ from estate_audit.functions.keys import normalize_key, present
 from estate_audit.operators.columns import fill_blanks, select_names
 from estate_audit.operators.options import attach_symbols, check_option_names, pivot_symbols
 from estate_audit.operators.rows import ORDER_COLS, ORDER_FILE, ORDER_ROW, drop_order, first_per_key, global_position
-from estate_audit.plans.evidence import KEYS, chosen_dbids
+from estate_audit.plans.evidence import KEYS, first_dbids
 from estate_audit.plans import sql_text
 
 PAIR = ("device_name", "database_name")
@@ -58,11 +58,11 @@ def database_option_symbols(installed: DataFrame, facts: DataFrame) -> DataFrame
     )
 
 
-def database_dbid_choice(installed: DataFrame, clean_evidence: DataFrame) -> DataFrame:
-    """One id per raw pair: the smallest usable id its evidence carries, else null."""
+def database_dbid_choice(installed: DataFrame, dbids: DataFrame) -> DataFrame:
+    """One id per raw pair: the smallest of its ids in ``dbids`` (``evidence.usable_dbids``), else null."""
     pairs = installed.select(*PAIR).distinct()
     return (
-        installed_keys(pairs).join(chosen_dbids(clean_evidence), list(KEYS), "left")
+        installed_keys(pairs).join(first_dbids(dbids), list(KEYS), "left")
         .select(*PAIR, "dbid")
     )
 
@@ -73,22 +73,22 @@ def database_option_matrix(facts: DataFrame, options: Sequence[str]) -> DataFram
     return pivot_symbols(facts.withColumnRenamed("opt_key", "option"), list(KEYS), options)
 
 
-def database_details(installed: DataFrame, clean_evidence: DataFrame, facts: DataFrame,
+def database_details(installed: DataFrame, dbids: DataFrame, facts: DataFrame,
                      options: Sequence[str]) -> DataFrame:
     """Database Details rows with the row-order columns of each pair's first appearance."""
     check_option_names(options, schemas.DATABASE_DETAILS_FIXED.fieldNames())
     base = installed_keys(dedupe_installed(installed))
-    with_id = base.join(chosen_dbids(clean_evidence), list(KEYS), "left")
+    with_id = base.join(first_dbids(dbids), list(KEYS), "left")
     with_symbols = attach_symbols(with_id, list(KEYS), facts.withColumnRenamed("opt_key", "option"),
                                   options)
     cols = schemas.DATABASE_DETAILS_FIXED.fieldNames()
     return fill_blanks(select_names(with_symbols, [*cols, *options, *ORDER_COLS]))
 
 
-def database_details_report(installed: DataFrame, clean_evidence: DataFrame, facts: DataFrame,
+def database_details_report(installed: DataFrame, dbids: DataFrame, facts: DataFrame,
                             options: Sequence[str]) -> DataFrame:
     """Database Details report: metadata, chosen id and one symbol column per option."""
-    return drop_order(database_details(installed, clean_evidence, facts, options))
+    return drop_order(database_details(installed, dbids, facts, options))
 
 
 def sort_database_details(details: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``Estate`` holds the export DataFrames and builds each intermediate table once
 (as a lazy plan), so the five reports share their evidence facts and roll-ups.
-Call ``persist_facts()`` before writing several reports to keep the database-level
-facts, the one table every roll-up reads, from being recomputed from evidence.
+Whatever needs the option names, such as every report, reads evidence once: a summary
+of it is written to the session's checkpoint folder, and all else starts from there.
 """
 
 from __future__ import annotations
@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estate_audit import schemas
 from estate_audit.operators.columns import empty_report, fill_blanks
+from estate_audit.operators.rows import drop_order
 from estate_audit.plans import clusters as cl
 from estate_audit.plans import databases as db
 from estate_audit.plans import evidence as ev
 from estate_audit.plans import hosts as ho
 from estate_audit.plans import vms as vm
-from estate_audit.sources.exports import MissingExport, load_exports, read_with_fallback, resolve_export
+from estate_audit.sources.exports import (
+    MissingExport, exported_any, load_exports, read_with_fallback, resolve_export,
+)
+from estate_audit.sources.work import written_table
 
 
 class Estate:
@@ -34,8 +38,8 @@ class Estate:
         self._host_source = host_source
         self._root = root
         self._looked_up: set[str] = set(self.exports)
-        self._persisted = False
         self._persisted_vms = False
+        self._replaced: set[str] = set()
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, options: Sequence[str] | None = None) -> "Estate":
@@ -49,6 +53,7 @@ class Estate:
     def replace(self, name: str, table: DataFrame) -> "Estate":
         """Puts another table in place of an export, before any plan has used it."""
         self._looked_up.add(name)
+        self._replaced.add(name)
         self.exports[name] = table
         return self
 
@@ -93,28 +98,32 @@ class Estate:
         return ev.clean_evidence(self.table("option_evidence"))
 
     @cached_property
-    def key_facts(self) -> DataFrame:
-        return ev.option_key_facts(self.evidence)
+    def evidence_summary(self) -> DataFrame:
+        return written_table(ev.evidence_summary(self.evidence), "evidence-summary")
+
+    def summarize(self) -> "Estate":
+        """Scans evidence now, so that plans built from here on start from its summary."""
+        self.evidence_summary
+        return self
+
+    @property
+    def summarized(self) -> bool:
+        return "evidence_summary" in self.__dict__
 
     @cached_property
     def facts(self) -> DataFrame:
-        if self._persisted:
-            return ev.facts_from_key_facts(self.key_facts)
-        return ev.usage_facts(self.evidence)
+        return ev.facts_of_summary(self.evidence_summary) if self.summarized else ev.usage_facts(self.evidence)
+
+    @cached_property
+    def dbids(self) -> DataFrame:
+        return ev.dbids_of_summary(self.evidence_summary) if self.summarized else ev.usable_dbids(self.evidence)
 
     @property
     def options(self) -> list[str]:
         if self._options is None:
-            self._options = ev.option_names(self.evidence, self.key_facts if self._persisted else None)
+            self._options = ev.option_names(self.evidence_summary)
         return self._options
 
-    def persist_facts(self) -> "Estate":
-        """Keeps the per-key usage aggregate (the input of every roll-up) after its first use."""
-        self.key_facts = self.key_facts.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted = True
-        self.__dict__.pop("facts", None)
-        return self
-
     def persist_vm_report(self) -> "Estate":
         """Keeps the Virtual Devices report, which the Hosts, Clusters and unmapped-VM
         outputs all read, so VM blobs are parsed once per run."""
@@ -123,9 +132,7 @@ class Estate:
         return self
 
     def unpersist(self) -> None:
-        """Releases whatever ``persist_facts`` and ``persist_vm_report`` kept."""
-        if self._persisted:
-            self.key_facts.unpersist()
+        """Releases what ``persist_vm_report`` kept."""
         if self._persisted_vms:
             self.vm_report.unpersist()
 
@@ -141,7 +148,13 @@ class Estate:
 
     @cached_property
     def database_details(self) -> DataFrame:
-        return db.database_details_report(self.installed, self.evidence, self.facts, self.options)
+        return drop_order(self.ordered_details)
+
+    @cached_property
+    def ordered_details(self) -> DataFrame:
+        """Database Details with the row-order columns of each database's first appearance."""
+        options = self.options
+        return db.database_details(self.installed, self.dbids, self.facts, options)
 
     # VMs --------------------------------------------------------------------------
 
@@ -165,8 +178,8 @@ class Estate:
 
     @cached_property
     def vm_report(self) -> DataFrame:
-        return vm.virtual_devices_report(self.vm_rows, db.database_devices(self.installed), self.vm_facts,
-                                         self.options)
+        options = self.options
+        return vm.virtual_devices_report(self.vm_rows, db.database_devices(self.installed), self.vm_facts, options)
 
     @property
     def listed_vms(self) -> DataFrame:
@@ -204,7 +217,16 @@ class Estate:
 
     @cached_property
     def hosts_report(self) -> DataFrame:
-        return ho.hosts_report(self.vm_report, self.host_specs, self.vm_facts, self.options)
+        vms = self.vm_report if self.has_vm_sizing else self.vm_report.drop("lscpu_total_threads")
+        return ho.hosts_report(vms, self.host_specs, self.vm_facts, self.options)
+
+    @property
+    def has_vm_sizing(self) -> bool:
+        """False if the VM export came without any column that tells a VM's size."""
+        own, name = schemas.VM_SIZING_COLUMNS, self.vm_source
+        if self._root is None or name in self._replaced:
+            return any(c in own for c in self.table(name).columns)
+        return exported_any(self.spark, resolve_export(self.spark, self._root, name), own)
 
     @cached_property
     def declared_hosts_report(self) -> DataFrame:
@@ -245,9 +267,10 @@ class Estate:
 
     @cached_property
     def clusters_report(self) -> DataFrame:
+        options = self.options
         if not self.has("virtualization_clusters"):
-            return empty_report(self.spark, schemas.CLUSTERS_FIXED, self.options)
-        return cl.clusters_report(self.cluster_specs, self.cluster_facts, self.options)
+            return empty_report(self.spark, schemas.CLUSTERS_FIXED, options)
+        return cl.clusters_report(self.cluster_specs, self.cluster_facts, options)
 
     def clusters_report_for_hosts(self) -> DataFrame:
         """Clusters report over whichever host source the Hosts report used."""
@@ -271,8 +294,7 @@ class Estate:
         """
         details, hosts = self.database_details, self.hosts_report_auto
         if ordered:
-            details = db.sort_database_details(
-                db.database_details(self.installed, self.evidence, self.facts, self.options))
+            details = db.sort_database_details(self.ordered_details)
             hosts = hosts.orderBy("physical_device")
         return {
             "evidence": ev.evidence_report(self.table("option_evidence")),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from estate_audit import schemas
 from estate_audit.functions.keys import has_text, normalize_key, present
@@ -60,19 +60,28 @@ def evidence_ranked(clean: DataFrame) -> DataFrame:
     )
 
 
-def option_key_facts(clean: DataFrame) -> DataFrame:
-    """Strongest usage per normalized (device, database, option) over every row naming
-    an option, including rows whose device or database key is empty.
+def evidence_summary(clean: DataFrame) -> DataFrame:
+    """All that the reports need of evidence, from one scan: the strongest usage per
+    normalized (device, database, option) and usable database id.
 
-    Both the usage facts and the report option list derive from this one aggregate,
-    so persisting it lets a run scan evidence once.
+    Keys that a row lacks, and blank ids, are null; a device or database named by white space
+    alone has the key ''. Usage facts, database ids and option names derive from this aggregate.
     """
-    ranked = keyed_where_present(clean, "opt_key")
-    return max_rank(ranked.select(*FACT_KEYS, "rank"), list(KEYS), option="opt_key")
+    rows = with_keys(clean.withColumn("dbid", usable_dbid())).withColumn("opt_key", F.when(present("opt_key"), F.col("opt_key")))
+    rows = rows.where(F.col("opt_key").isNotNull() | F.col("dbid").isNotNull())
+    return rows.groupBy(*FACT_KEYS, "dbid").agg(F.max("rank").cast("int").alias("rank"))
+
+
+def facts_of_summary(summary: DataFrame) -> DataFrame:
+    """The usage facts (see ``usage_facts``) within an evidence summary."""
+    named = summary.where(present("device_key") & present("db_key") & F.col("opt_key").isNotNull())
+    return max_rank(named, list(KEYS), option="opt_key")
 
 
-def facts_from_key_facts(key_facts: DataFrame) -> DataFrame:
-    return key_facts.where(present("device_key") & present("db_key"))
+def dbids_of_summary(summary: DataFrame) -> DataFrame:
+    """The usable database ids (see ``usable_dbids``) within an evidence summary."""
+    named = summary.where("device_key IS NOT NULL AND db_key IS NOT NULL AND dbid IS NOT NULL")
+    return named.select(*KEYS, "dbid").distinct()
 
 
 def usage_facts(clean: DataFrame) -> DataFrame:
@@ -122,17 +131,13 @@ GROUP BY r
 """
 
 
-def option_names(clean: DataFrame, key_facts: DataFrame | None = None) -> list[str]:
-    """Sorted distinct normalized option names: the option columns of every report.
+def option_names(facts: DataFrame) -> list[str]:
+    """Sorted distinct option names (``opt_key``) of facts or of an evidence summary: the
+    option columns of every report.
 
-    Computed as a distributed distinct (from ``key_facts`` when given); only the
-    option names reach the driver, because the report schemas depend on them.
+    Only the names reach the driver, because the report schemas depend on them.
     """
-    if key_facts is not None:
-        names = key_facts.select("opt_key").distinct()
-    else:
-        names = clean.where(has_text("option_name")).select(normalize_key("option_name").alias("opt_key")).distinct()
-    return sorted(r.opt_key for r in names.collect())
+    return sorted(r.opt_key for r in facts.where("opt_key IS NOT NULL").select("opt_key").distinct().collect())
 
 
 def option_catalog(clean: DataFrame) -> DataFrame:
@@ -183,19 +188,21 @@ def usable_dbids(clean: DataFrame) -> DataFrame:
 
     A key may be '' here, from a name of white space alone; only null names have no ids.
     """
-    usable = F.col("dbid").isNotNull() & ~F.col("dbid").isin(*BLANK_DBIDS)
     named = F.col("device_name").isNotNull() & F.col("database_name").isNotNull()
-    return with_keys(clean.where(usable & named)).select("device_key", "db_key", "dbid").distinct()
+    return with_keys(clean.where(usable_dbid().isNotNull() & named)).select("device_key", "db_key", "dbid").distinct()
+
+
+def usable_dbid() -> Column:
+    """The row's database id, or null where it is blank."""
+    return F.when(~F.col("dbid").isin(*BLANK_DBIDS), F.col("dbid"))
 
 
-def chosen_dbids(clean: DataFrame) -> DataFrame:
-    """The chosen id per database key: the smallest usable id in string order.
+def first_dbids(ids: DataFrame) -> DataFrame:
+    """The chosen id per database key: the smallest of its usable ids in string order.
 
-    Evidence is reduced by a hash distinct first; the smallest id is then picked per
-    key with a window group limit over the distinct ids, so no sort runs over the
+    It is picked with a window group limit over the distinct ids, so no sort runs over the
     evidence rows themselves.
     """
-    ids = usable_dbids(clean)
     first = Window.partitionBy(*KEYS).orderBy("dbid")
     return ids.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 

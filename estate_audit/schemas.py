@@ -173,6 +173,9 @@ DECLARED_CLUSTER = "DECLARED"
 DECLARED_OS_TYPE = "unknown"
 DECLARED_ESX_VERSION = "N/A"
 
+# Export columns that tell a VM's size, directly or in the blob.
+VM_SIZING_COLUMNS = ("lscpu_total_threads", "total_number_of_cores", "raw_data")
+
 # Column of the Hosts report that stands in for the thread sum when VMs have no sizing.
 SIZING_NOTE = "sizing_note"
 NO_SIZING_NOTE = "NO VIRTUAL SIZING DATA FOUND"

@@ -117,6 +117,25 @@ def read_declarations(spark: SparkSession, path: str, fmt: str | None = None) ->
     return conform_columns(raw, schemas.HOST_DECLARATIONS, keep=ORDER_COLS)
 
 
+def exported_any(spark: SparkSession, path: str, columns: Sequence[str]) -> bool:
+    """True if an export came with one of the columns.
+
+    JSON records have no header, so there a column counts once any record has a value in it;
+    the search stops at the first one.
+    """
+    kind = format_of(path)
+    if kind in ("json", "jsonl"):
+        table = read_export(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]), with_order=False)
+        return not table.where(F.coalesce(*columns).isNotNull()).isEmpty()
+    table = read_csv(spark, path) if kind == "csv" else spark.read.parquet(path)
+    return any(c in table.columns for c in columns)
+
+
+def check_footers(spark: SparkSession, path: str) -> None:
+    """Reads the footers of all Parquet files of an export, in tasks; a damaged file is an error."""
+    spark.read.option("mergeSchema", True).parquet(path).schema
+
+
 def has_malformed_records(df: DataFrame) -> bool:
     """True when a read kept a malformed record; stops at the first one found."""
     if CORRUPT not in df.columns:
@@ -153,6 +172,8 @@ def read_with_fallback(spark: SparkSession, primary: str | None, schema: T.Struc
     """
     if primary and path_exists(spark, primary):
         try:
+            if format_of(primary) == "parquet":
+                check_footers(spark, primary)
             df = read_export(spark, primary, schema, corrupt_column=format_of(primary) != "parquet")
             if not has_malformed_records(df):
                 return "primary", df.drop(CORRUPT) if CORRUPT in df.columns else df

@@ -7,7 +7,7 @@ import pytest
 from estate_audit import jobs, schemas
 from estate_audit.functions.numbers import digits_to_int, integer_value, usable_digits
 from estate_audit.plans.blobs import raw_data_key_values
-from estate_audit.sources.exports import read_export
+from estate_audit.sources.exports import read_export, read_with_fallback
 from estate_audit.sources.loading import load_exporter_folder
 
 TEXTS = [" padded\t", "two\nlines\r\nand \"quotes\", 'both'", "", "nan", "ünïcode 漢字 😀", "back\\slash", None]
@@ -90,3 +90,33 @@ def test_digits_end_where_the_value_ends(spark):
     rows = spark.createDataFrame([("12",), ("12\n",), ("\n12",), ("-1",), ("-1\n",)], "v string")
     got = rows.select(digits_to_int("v", 7), usable_digits("v"), integer_value("v")).collect()
     assert list(map(tuple, got)) == [(12, 12, 12), (7, None, None), (7, None, None), (7, None, -1), (7, None, None)]
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_hosts_get_a_note_if_vms_came_without_sizing(spark, tmp_path, fmt):
+    tables = {
+        "option_evidence": [{"device_name": "vm", "database_name": "db", "option_name": "opt", "result": "used"}],
+        "installed_databases": [{"device_name": "vm", "database_name": "db"}],
+        "virtual_devices": [{"device_name": "vm", "physical_host": "h"}],
+        "physical_hosts": [{"device_name": "h", "cpu_model": "cpu"}],
+    }
+    for name, rows in tables.items():
+        if fmt == "json":
+            (tmp_path / f"{name}.json").write_text(json.dumps(rows))
+        else:
+            spark.createDataFrame(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    row, = jobs.hosts_report(spark, str(tmp_path)).collect()
+    assert row.sizing_note == schemas.NO_SIZING_NOTE and "lscpu_total_threads" not in row and row.opt == "+"
+
+
+def test_a_damaged_file_among_others_falls_back(spark, tmp_path):
+    hosts = spark.createDataFrame([(f"h{i}",) for i in range(40)], "device_name string")
+    hosts.repartition(4).write.parquet(f"{tmp_path}/physical_hosts.parquet")
+    spark.createDataFrame([("vm", "h")], "virtual_device string, physical_device string").write.parquet(f"{tmp_path}/host_declarations.parquet")
+    paths = f"{tmp_path}/physical_hosts.parquet", f"{tmp_path}/host_declarations.parquet"
+    assert read_with_fallback(spark, paths[0], schemas.PHYSICAL_HOSTS, paths[1])[0] == "primary"
+    last = sorted((tmp_path / "physical_hosts.parquet").glob("part-*"))[-1]
+    (tmp_path / "physical_hosts.parquet" / f".{last.name}.crc").unlink()
+    last.write_bytes(last.read_bytes()[:-30])
+    source, table = read_with_fallback(spark, paths[0], schemas.PHYSICAL_HOSTS, paths[1])
+    assert source == "fallback" and table.count() == 1

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from estate_audit import jobs
+from estate_audit.sources.work import written_table
 
 
 def physical(df):
@@ -83,3 +84,13 @@ def test_joins_split_a_device_with_most_databases(spark, small_splits, device):
     ):
         rows.collect()
         assert "skew=true" in physical(rows)
+
+
+@pytest.mark.parametrize("name", ["database_details_report", "virtual_devices_report", "hosts_report", "clusters_report"])
+def test_reports_scan_evidence_once(spark, sample, monkeypatch, name):
+    from estate_audit.plans import estate
+
+    written = []
+    monkeypatch.setattr(estate, "written_table", lambda table, label: written.append(label) or written_table(table, label))
+    plan = physical(getattr(jobs, name)(spark, sample))
+    assert written == ["evidence-summary"] and "option_evidence" not in plan
