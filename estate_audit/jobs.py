@@ -20,6 +20,7 @@ from estate_audit.plans import databases as db
 from estate_audit.plans import evidence as ev
 from estate_audit.plans import findings as fi
 from estate_audit.plans import hosts as ho
+from estate_audit.plans import licensing as li
 from estate_audit.plans import quality as qa
 from estate_audit.plans import vms as vm
 from estate_audit.plans.audit import audit_rollup_run as run_audit
@@ -354,6 +355,32 @@ def option_hardware_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
                                        e.cluster_facts)
 
 
+# Licences -----------------------------------------------------------------------------
+
+def licensable_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every host that needs a licence for an option: it runs it, is a partner node, or shares a cluster."""
+    e = _estate(spark, source_dir)
+    return li.licensable_hosts(e.host_facts, e.db_symbols, e.installed, e.table("virtual_devices"), e.host_specs)
+
+
+def option_use_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which each option was in use on the same number of databases, hosts and cores."""
+    e = _estate(spark, source_dir)
+    return li.option_use_timeline(e.evidence, e.installed, e.table("virtual_devices"), e.host_specs)
+
+
+def lost_usage_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usage that names no installed database, given back to the database its id points to."""
+    e = _estate(spark, source_dir)
+    return li.lost_usage_recovery(e.evidence, e.installed, e.facts)
+
+
+def vm_removal_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VMs whose move would clear or lower an option on their host or cluster."""
+    e = _estate(spark, source_dir)
+    return li.vm_removal_effect(e.vm_facts, ho.inventory_placement(e.listed_vms), e.host_specs, e.cluster_specs)
+
+
 # Streams, upserts and runs ------------------------------------------------------------
 
 def evidence_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
