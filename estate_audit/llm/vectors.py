@@ -24,6 +24,8 @@ TABLES = 6
 PROBES = 3
 #: Vectors of one bucket that a task compares with as many others at a time.
 BLOCK = 512
+#: Places in buckets that one call compares, about; a vector with several of them is sent once.
+PLACES = 8192
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -77,8 +79,13 @@ def _bucketer() -> Callable[[Column], Column]:
     return buckets
 
 
-def unit(table: pa.Table) -> np.ndarray:
-    rows = np.array(table["embedding"].to_pylist(), float)
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    """The lists of a column, all of one length, as the rows of an array."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(float)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # else squares of very small or large values are lost
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -97,31 +104,42 @@ def roots_of(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
         root = after
 
 
-def linked_by(similarity: float) -> Callable[[tuple, pa.Table], pa.Table]:
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        """Links within one part of a bucket, or between two parts of it.
+def linked_by(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    def compare(table: pa.Table) -> pa.Table:
+        """Links within parts of buckets, or between two parts of one.
 
         A pair is counted in the first bucket that both vectors share.
         """
-        _, bucket, one, other = (value.as_py() for value in key)
         table = table.sort_by("id")
-        part = table["part"].to_numpy()
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        buckets = np.array(table["buckets"].to_pylist(), np.int64)
-        rows = unit(table)
-        left, right = np.flatnonzero(part == one), np.flatnonzero(part == other)
-        first, second = np.nonzero(rows[left] @ rows[right].T >= similarity)
-        first, second = left[first], right[second]
-        if one == other:
-            first, second = first[first < second], second[first < second]
+        rows, buckets = unit(flat(table["embedding"])), flat(table["buckets"])
+        places = table["places"].combine_chunks()
+        row = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy())
+        bucket, part, one, two = (field.to_numpy() for field in places.flatten().flatten())
+        label = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()[row]
+        order = np.lexsort((two, one, bucket, label))
+        row, bucket, part, one, two, label = (x[order] for x in (row, bucket, part, one, two, label))
+        ends = np.flatnonzero(np.any([x[1:] != x[:-1] for x in (label, bucket, one, two)], axis=0)) + 1
+
+        pairs = [np.zeros((3, 0), np.int64)]
+        for start, end in zip([0, *ends], [*ends, len(row)]):
+            left = right = row[start:end]
+            if one[start] != two[start]:
+                first = part[start:end] == one[start]
+                left, right = left[first], right[~first]
+            a, b = np.nonzero(rows[left] @ rows[right].T >= similarity)
+            if one[start] == two[start]:
+                a, b = a[a < b], b[a < b]
+            if len(a):
+                pairs.append(np.stack([left[a], right[b], np.full(len(a), bucket[start])]))
+        first, second, bucket = np.concatenate(pairs, axis=1)
+
         root = ids[roots_of(first, second, len(ids))]
         counted = np.ones(len(first), bool)
-        for start in range(0, TABLES * PROBES, PROBES):
-            if buckets[0, start] >> 50 > bucket >> 50:
-                break
-            for a in range(start, start + PROBES):
+        for table_start in range(0, TABLES * PROBES, PROBES):
+            for a in range(table_start, table_start + PROBES):
                 shared = buckets[first, a]
-                for b in range(start, start + PROBES):
+                for b in range(table_start, table_start + PROBES):
                     counted &= ~((shared == buckets[second, b]) & (shared < bucket))
         first, second = first[counted], second[counted]
         links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
@@ -138,11 +156,13 @@ def duplicate_vectors(
 
     Vectors are linked if their labels are equal and their cosine is at least `similarity`.
     Null, empty and zero vectors, vectors with null or non-finite components, and vectors
-    without a label link with nothing. Returns the key, `n_links` and `component_id`, one
-    row per vector; other columns are left out. Keys are integers.
+    without a label link with nothing, and vectors of different lengths not with each other.
+    Returns the key, `n_links` and `component_id`, one row per vector; other columns are left
+    out. Keys are integers.
 
     Equal vectors are hashed and compared once. A bucket with many vectors is cut into parts,
-    and each pair of parts is one task's work, of which only counts and roots are returned.
+    and each pair of parts is compared on its own. Many small buckets, or few pairs of parts,
+    make up one call, of which only counts and roots are returned.
     """
     usable = F.expr("size(v) > 0 AND forall(v, x -> x IS NOT NULL AND abs(x) < double('Infinity')) AND exists(v, x -> x != 0)")
     rows = vectors.select(F.col(key).alias("id"), F.col(embedding).alias("v"), F.col(label).alias("label"))
@@ -151,14 +171,20 @@ def duplicate_vectors(
     distinct = saved(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     hashed = saved(distinct.withColumn("buckets", _bucketer()(F.col("embedding"))), "hashed-vectors")
 
-    placed = hashed.select("id", "label", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    sizes = saved(placed.groupBy("label", "bucket").count().where("count > 1"), "buckets")
+    bucket = ["label", "length", "bucket"]
+    placed = hashed.select("id", "label", F.size("embedding").alias("length"), F.explode(F.array_distinct("buckets")).alias("bucket"))
+    sizes = saved(placed.groupBy(*bucket).count().where("count > 1"), "buckets")
     parts = F.ceil(F.col("count") / BLOCK)
-    members = placed.join(sizes, ["label", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), parts))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "id", "bucket", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
+    calls = 1 + (sizes.agg(F.sum(F.col("count") * parts)).first()[0] or 0) // PLACES
+    members = placed.join(sizes, bucket).withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).withColumns(
+        {"one": F.least("part", "other"), "two": F.greatest("part", "other")}
+    )
+    call = F.pmod(F.xxhash64(*bucket, "one", "two"), F.lit(calls))
+    sent = members.repartition("id").groupBy("id", "length", call.alias("call")).agg(
+        F.collect_list(F.struct("bucket", "part", "one", "two")).alias("places")
     )
-    compared = members.join(hashed, "id").groupBy("label", "bucket", "one", "two")
+    compared = sent.join(hashed, "id").groupBy("length", "call")
     links = saved(compared.applyInArrow(linked_by(similarity), "id bigint, links bigint, root bigint"), "vector-links")
 
     groups = components(links.select("id", "root"))
