@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from estate_audit.llm.components import components
 from estate_audit.llm.storage import saved
 
 BITS = 64
+#: With more and shorter segments, large groups of near copies have no leader in common.
+MOST_SEGMENTS = 3
 
 
 def text_fingerprint(text: str, shingle: int, seed: int) -> int:
@@ -71,6 +74,19 @@ def segment_plan(distance: int, segments: int) -> list[tuple[int, int, int]]:
     return [(a, b - a, radius) for a, b, radius in zip(bounds, bounds[1:], radii) if radius >= 0]
 
 
+def cheapest_segments(distance: int, count: int) -> int:
+    """How many segments find the links between `count` fingerprints with the least work.
+
+    Fewer and longer segments need more look-ups for each fingerprint, and return fewer that
+    are not close. All links are found with any number of them.
+    """
+    def work(segments: int) -> float:
+        lookups = [(sum(comb(width, n) for n in range(radius + 1)), width) for _, width, radius in segment_plan(distance, segments)]
+        return sum(asked * (1 + count / 2**width) for asked, width in lookups)
+
+    return min(range(2, MOST_SEGMENTS + 1), key=work)
+
+
 def places(values: Column, segment: int) -> Column:
     """Places of a segment's values in the index."""
     return F.transform(values, lambda value: F.struct(F.lit(segment).alias("segment"), value.alias("part")))
@@ -119,19 +135,21 @@ def duplicate_groups(
     docs: DataFrame,
     shingle: int = 4,
     distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Each document's `fingerprint`, and the smallest key reachable over close ones.
 
     Fingerprints are linked at `distance` or fewer differing bits. Equal fingerprints are
-    compared once, however many documents have them. Returns the key, `fingerprint` and
+    compared once, however many documents have them. `segments` of the index follow the number
+    of fingerprints if not given, and change no result. Returns the key, `fingerprint` and
     `component_id`, one row per document; repeated rows stay repeated, null keys keep a
     group but never name one, and other columns are left out.
     """
     marked = saved(docs.select(key, fingerprint(F.col(text), shingle).alias("fingerprint")), "fingerprints")
     distinct = saved(marked.groupBy("fingerprint").agg(F.min(key).alias("smallest")), "distinct")
+    segments = segments or cheapest_segments(distance, distinct.count())
     coarse = components(links_to_leaders(distinct, distance, segments))
     joined = distinct.join(coarse, distinct["fingerprint"] == coarse["node"], "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("component")
