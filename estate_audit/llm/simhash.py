@@ -99,7 +99,11 @@ def ball(part: Column, width: int, radius: int) -> Column:
 
 
 def close_links(fingerprints: DataFrame, distance: int, segments: int) -> DataFrame:
-    """Links between fingerprints of different `component`, all those within the distance."""
+    """Links between fingerprints of different `component`, all those within the distance.
+
+    Spark takes the look-ups for as small as the fingerprints they are made from, and would
+    broadcast them. Hence the hint to sort and merge.
+    """
     value, component = F.col("fingerprint"), F.col("component")
     kept, asked = [], []
     for number, (first, width, radius) in enumerate(segment_plan(distance, segments)):
@@ -111,7 +115,7 @@ def close_links(fingerprints: DataFrame, distance: int, segments: int) -> DataFr
     near = (F.col("a") > F.col("b")) & (F.col("of_a") != F.col("of_b"))
     near &= F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     on = (stored["segment"] == wanted["segment"]) & (stored["part"] == wanted["part"])
-    return stored.join(wanted, on & near).select("a", "b").distinct()
+    return stored.join(wanted.hint("merge"), on & near).select("a", "b").distinct()
 
 
 def links_to_leaders(fingerprints: DataFrame, distance: int, segments: int) -> DataFrame:
