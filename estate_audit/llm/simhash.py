@@ -122,7 +122,7 @@ def links_to_leaders(fingerprints: DataFrame, distance: int, segments: int) -> D
     """Links of fingerprints to the smallest one that is equal in a segment.
 
     They join most of a large group of near copies with few links, so that the full search
-    needs to return none between its members.
+    needs to return none between its members. The join is merged for the same reason as there.
     """
     value = F.col("fingerprint")
     parts = [
@@ -132,7 +132,7 @@ def links_to_leaders(fingerprints: DataFrame, distance: int, segments: int) -> D
     placed = fingerprints.select(value.alias("a"), F.inline(F.array(*parts)))
     leaders = saved(placed.groupBy("segment", "part").agg(F.min("a").alias("b")), "leaders")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, distance)
-    return placed.join(leaders, ["segment", "part"]).where(near).select("a", "b")
+    return placed.hint("merge").join(leaders, ["segment", "part"]).where(near).select("a", "b")
 
 
 def duplicate_groups(
