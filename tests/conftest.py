@@ -33,3 +33,9 @@ def data_root():
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """Bytes that Spark has read from local files so far, as a function."""
+    return lambda: spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")

@@ -64,6 +64,15 @@ def test_whole_numbers_survive_json_and_csv(spark, tmp_path):
         assert {int(r.device_name): r.number_of_vms for r in rows} == dict(enumerate(want)), file
 
 
+def test_bare_numbers_cost_no_second_read(spark, tmp_path, bytes_read):
+    path = tmp_path / "hosts.json"
+    path.write_text(json.dumps([{"device_name": f"h{i}", "number_of_vms": i, "oracle_core_factor": 0.5} for i in range(5000)]))
+    before = bytes_read()
+    hosts = read_export(spark, str(path), schemas.PHYSICAL_HOSTS).collect()
+    assert bytes_read() - before < 3 * path.stat().st_size
+    assert sum(r.number_of_vms for r in hosts) == sum(range(5000)) and {r.oracle_core_factor for r in hosts} == {0.5}
+
+
 def test_hosts_report_counts_decimal_points(spark, tmp_path):
     """Collectors write counts as 8.0 where a column has gaps."""
     tables = {
