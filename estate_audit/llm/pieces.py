@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding with merge-type vocabularies.
 
-A text starts as single characters. An agenda holds all pairs of neighbours that together
-form a piece; the pair with the best score is merged first, the leftmost one among equals,
-until no pair is left. Characters without a piece become one piece per UTF-8 byte.
+A text starts as single characters. Of all pairs of neighbours that together form a piece,
+the pair with the best score is merged first, the leftmost one among equals, until no pair
+is left. Characters without a piece become one piece per UTF-8 byte. Each word is merged
+once while it is remembered: common words by a faster encoder with the same pieces and
+order, others here.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
@@ -23,7 +27,9 @@ SPACE = "▁"
 #: Runs of letters and runs of other characters, raised digits among these, each with the
 #: spaces before it. No piece reaches from one run into the next, so each is merged alone.
 RUNS = re.compile(rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:(?!{SPACE})[\W\d_¹²³])+|{SPACE}+")
-CACHED_RUNS = 400_000
+#: The first space of each row of spaces.
+GAPS = re.compile("(?<! ) ")
+CACHED_WORDS = 400_000
 #: So many texts at once are also encoded and decoded by the library.
 CHECKED_TEXTS = 256
 
@@ -44,9 +50,24 @@ class PieceModel:
         if not all(piece == SPACE * len(piece) or RUNS.fullmatch(piece) for piece in self.ids):
             raise ValueError("the model has pieces that reach over the ends of words")
         value = {i: bytes([b]) for b, i in self.bytes_at.items()}
-        self.text = [value.get(i, b"" if i in special else names[i].replace(SPACE, " ").encode()) for i in ids]
+        text = [value.get(i, b"" if i in special else names[i].replace(SPACE, " ").encode()) for i in ids]
+        self.text = pa.array(text, pa.binary())
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
+        words = [piece for piece in self.ids if piece[0] == SPACE]
+        found = self.library.encode([word[1:] for word in words], num_threads=1)
+        self.unreached = {word for word, ids in zip(words, found) if ids != [self.ids[word]]}
+        ranks = self.ranks()
+        self.merges = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.id_at = {ranks[piece.encode()]: i for piece, i in self.ids.items() if piece.encode() in ranks}
         self.known: dict[str, bytes] = {}
 
+    def ranks(self) -> dict[bytes, int]:
+        """The order of merges from bytes: first into characters, then into pieces without rows of spaces."""
+        starts = {c.encode()[:end] for c in self.characters for end in range(2, len(c.encode()) + 1)}
+        pieces = [p.encode() for p in sorted(self.ids, key=self.order.get) if len(p) > 1 and SPACE * 2 not in p]
+        parts = [*(bytes([b]) for b in range(256)), *sorted(starts, key=len), *pieces]
+        return {part: rank for rank, part in enumerate(parts)}
+
     def merged(self, run: str) -> list[str]:
         """The pieces and single characters of a run after all merges."""
         symbols: list[str | None] = list(run)
@@ -75,31 +96,43 @@ class PieceModel:
             propose(left)
         return [symbol for symbol in symbols if symbol is not None]
 
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a word that starts with one or more spaces."""
+        if SPACE * 2 not in word and word not in self.unreached and self.characters.issuperset(word):
+            return array("i", map(self.id_at.__getitem__, self.merges.encode_ordinary(word))).tobytes()
+        ids = array("i")
+        for run in RUNS.findall(word):
+            for symbol in self.merged(run):
+                ids.extend([self.ids[symbol]] if symbol in self.ids else map(self.bytes_at.get, symbol.encode()))
+        return ids.tobytes()
+
     def encode(self, text: str) -> bytes:
-        """The ids of a text as signed 32-bit integers."""
+        """The ids of a text as signed 32-bit integers.
+
+        A word is what follows one space, further spaces included; a text starts with a space.
+        """
         if not text:
             return b""
         known, found = self.known, []
-        for run in RUNS.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(run)
+        spaced = " " + text.replace(SPACE, " ")
+        for word in GAPS.split(spaced)[1:] if "  " in spaced else spaced[1:].split(" "):
+            ids = known.get(word)
             if ids is None:
-                ids = array("i")
-                for symbol in self.merged(run):
-                    ids.extend([self.ids[symbol]] if symbol in self.ids else map(self.bytes_at.get, symbol.encode()))
-                ids = ids.tobytes()
-                if len(run) <= 64:
-                    known[run] = ids
+                ids = self.word_ids(SPACE + word.replace(" ", SPACE))
+                if len(word) <= 64:
+                    known[word] = ids
             found.append(ids)
         return b"".join(found)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids."""
+        parts = pa.ListArray.from_arrays(ids.offsets, self.text.take(ids.values))
+        return pc.replace_substring_regex(pc.binary_join(parts, b"").cast(pa.string()), "^ ", "")
 
-    def check(self, texts: list[str], ids: list[list[int]], decoded: list[str]) -> None:
-        expected = self.library.encode(texts, num_threads=1)
-        for text, *both in zip(texts, zip(ids, decoded), zip(expected, self.library.decode(expected, num_threads=1))):
-            if both[0] != both[1]:
+    def check(self, texts: list[str], ids: list[bytes], decoded: list[str]) -> None:
+        for text, *found in zip(texts, ids, decoded):
+            expected = self.library.encode(text, out_type="numpy")
+            if found != [expected.tobytes(), self.library.decode(expected)]:
                 raise ValueError(f"ids differ from the library's for a text that starts with {text[:80]!r}")
 
 
@@ -123,18 +156,17 @@ def _coder(model_path: str) -> Callable[[Column], Column]:
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_path)
         for batch in batches:
-            if len(model.known) > CACHED_RUNS:
-                model.known.clear()
-            encoded, decoded = [], []
-            for part in range(0, len(batch), CHECKED_TEXTS):
+            coded = []
+            for part in range(0, len(batch) or 1, CHECKED_TEXTS):
+                if len(model.known) > CACHED_WORDS:
+                    model.known.clear()
                 texts = [text or "" for text in batch.slice(part, CHECKED_TEXTS).to_pylist()]
                 found = [model.encode(text) for text in texts]
-                listed = [np.frombuffer(ids, np.int32).tolist() for ids in found]
-                encoded += found
-                decoded += map(model.decode, listed)
-                model.check(texts, listed, decoded[part:])
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                decoded = model.decode(ids)
+                model.check(texts, found, decoded.to_pylist())
+                coded.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(coded)
 
     return code
